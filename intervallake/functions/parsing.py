@@ -31,27 +31,26 @@ def _col(c) -> Column:
 def parse_timestamp(c) -> Column:
     """Text -> UTC timestamp, NULL when the text is not a readable bound.
 
-    Text without a zone is UTC and an offset is converted to UTC.  Impossible
-    dates or times (Feb 30, hour 24, second 60), empty and time-only text give
-    NULL.  Fractions beyond microseconds are truncated.
+    Only text matching :data:`TIMESTAMP_PATTERN` is read; text without a zone
+    is UTC and an offset is converted to UTC.  Impossible dates or times
+    (Feb 30, hour 24, second 60), empty and time-only text give NULL.
+
+    Spark's native string-to-timestamp cast does the conversion.  It needs
+    seconds before a zone and reads zone-less text in the session zone, so
+    once the pattern has matched (fixed layout: 16 characters of date, hour and
+    minute first) the text gets ':00' seconds and a 'Z' zone where they are
+    missing, with plain substring operations.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i)
-
-    seconds = F.concat(
-        F.when(part(6) == "", F.lit("0")).otherwise(part(6)),
-        F.substring(part(7), 1, 7),
-    ).cast("decimal(8,6)")
-    zone = F.when(part(8).isin("", "Z"), F.lit("UTC")).otherwise(part(8))
-    return F.when(
-        c.rlike(TIMESTAMP_PATTERN) & (seconds < 60),
-        F.try_make_timestamp(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            part(4).cast("int"), part(5).cast("int"), seconds, zone,
-        ),
+    has_seconds = F.substring(c, 17, 1) == ":"
+    has_zone = (F.substring(c, -1, 1) == "Z") | F.substring(c, -6, 1).isin("+", "-")
+    text = F.concat(
+        F.substring(c, 1, 16),
+        F.when(has_seconds, F.lit("")).otherwise(F.lit(":00")),
+        F.substring(c, 17, 64),
+        F.when(has_zone, F.lit("")).otherwise(F.lit("Z")),
     )
+    return F.when(c.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
 def unreadable_timestamp(c) -> Column:
@@ -69,11 +68,20 @@ def strict_timestamp(c, what: str = "bound") -> Column:
     ).otherwise(parse_timestamp(c))
 
 
+# The number grammar with ASCII white space around it, which the cast trims itself.
+_PADDED_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(c) -> Column:
-    """Text -> DOUBLE, NULL unless the stripped text is a plain decimal number."""
+    """Text -> DOUBLE, NULL unless the stripped text is a plain decimal number.
+
+    The common case (ASCII padding) is one pattern check and a native cast;
+    only text padded with other Unicode white space is rewritten first.
+    """
     c = _col(c)
-    text = F.regexp_replace(c, OUTER_SPACE_PATTERN, "")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    stripped = F.regexp_replace(c, OUTER_SPACE_PATTERN, "")
+    return (F.when(c.rlike(_PADDED_NUMBER), c.try_cast("double"))
+            .when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("double")))
 
 
 def nan_to_null(c) -> Column:

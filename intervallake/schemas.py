@@ -85,6 +85,14 @@ SILVER_DAILY = struct(
     ("interval_count", L), ("year", I), ("month", I), ("processed_ts", TS),
 )
 
+# Silver detail refined straight from landed records (keeps batch and position).
+LANDED_DETAIL = struct(
+    ("series_id", L), ("region_id", L), ("batch_id", L), ("seq", I), ("from_ts", TS),
+    ("to_ts", TS), ("intensity_actual", D), ("intensity_forecast", D), ("ingestion_ts", TS),
+    ("date", DT), ("year", I), ("month", I), ("day", I), ("hour", I), ("weekday", S),
+    ("intensity_value", D), ("intensity_level", S), ("processed_ts", TS),
+)
+
 TABLES = {
     "stored_readings": BRONZE_READINGS,
     "interval_readings": LANDED_READINGS,
