@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from intervallake import session
 from intervallake.operators import keep_first, new_keys_only, number_after
@@ -74,7 +75,7 @@ def insert_if_absent(
                        F.count(F.lit(1)).alias("n")).first()
     columns = BRONZE_COLUMNS + list(extra_columns)
     if not bounds or bounds["n"] == 0:
-        return spark.createDataFrame([], batch.select(*_bronze_select(batch, columns)).schema)
+        return spark.createDataFrame([], T.StructType([bronze.schema[c] for c in columns]))
     stored = bronze.read(spark)
     nearby = stored.where(time_range_filter(bounds["lo"], bounds["hi"], bool(bounds["nulls"])))
     new = new_keys_only(batch, nearby, READING_KEY)

@@ -42,7 +42,9 @@ def _text(name: str) -> str:
 
 
 # Shared relations a view may refer to, in dependency order.
-_SHARED = ["landed_typed", "bulk_appended", "silver_detail"]
+_SHARED = ["landed_typed", "bulk_appended", "silver_detail", "response_records",
+           "typed_response_records", "clean_response_records", "attempts_ranked",
+           "request_outcomes"]
 
 
 def _body(name: str) -> str:
