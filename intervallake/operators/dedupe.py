@@ -15,6 +15,7 @@ def keep_first(
     *,
     nulls_last: Sequence[str] = (),
     count_as: str | None = None,
+    last: bool = False,
 ) -> DataFrame:
     """One row per key, NULL equal to NULL: the whole row that comes first by ``order``.
 
@@ -23,7 +24,8 @@ def keep_first(
     carries the rest of the row.  Remaining columns break exact ties, so the
     result is deterministic.  This is an aggregate with a partial step before
     the shuffle, so a hot key is collapsed on the map side and never reaches
-    one task whole.  ``count_as`` adds the number of rows that shared the key.
+    one task whole.  ``count_as`` adds the number of rows that shared the key;
+    ``last`` keeps the row that comes last instead.
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
@@ -33,7 +35,8 @@ def keep_first(
             fields.append(F.col(c).isNull().alias(f"__null_{c}"))
         fields.append(F.col(c))
     fields += [F.col(c) for c in rest]
-    aggs = [F.min(F.struct(*fields)).alias("__first")]
+    pick = F.max if last else F.min
+    aggs = [pick(F.struct(*fields)).alias("__first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)

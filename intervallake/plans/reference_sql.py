@@ -27,9 +27,9 @@ _TS_SQL = r"""(CASE WHEN regexp_matches({c}, {rx})
             * (CAST(substr(regexp_extract({c}, {rx}, 8), 2, 2) AS BIGINT) * 60
                + CAST(substr(regexp_extract({c}, {rx}, 8), 5, 2) AS BIGINT)) END AS BIGINT)))
  END)"""
-_NUM_SQL = r"""(CASE WHEN regexp_matches(regexp_replace({c}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'),
+_NUM_SQL = r"""(CASE WHEN regexp_matches(regexp_replace({c}, '^[\s\pZ\x0B\x{{85}}]+|[\s\pZ\x0B\x{{85}}]+$', '', 'g'),
    '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')
- THEN CAST(regexp_replace({c}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS DOUBLE) END)"""
+ THEN CAST(regexp_replace({c}, '^[\s\pZ\x0B\x{{85}}]+|[\s\pZ\x0B\x{{85}}]+$', '', 'g') AS DOUBLE) END)"""
 
 
 def _expand(sql: str) -> str:
@@ -44,7 +44,7 @@ def _text(name: str) -> str:
 # Shared relations a view may refer to, in dependency order.
 _SHARED = ["landed_typed", "bulk_appended", "silver_detail", "response_records",
            "typed_response_records", "clean_response_records", "attempts_ranked",
-           "request_outcomes"]
+           "request_outcomes", "snapshot_pairs", "latest"]
 
 
 def _body(name: str) -> str:
