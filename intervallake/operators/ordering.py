@@ -24,9 +24,12 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     Rows are range-partitioned and sorted by ``order``; inside a partition the
     position follows from ``monotonically_increasing_id`` (whose low bits count
     rows in partition order), and each partition is offset by the row counts of
-    the partitions before it.  Those counts are one row per partition, so the
-    offsets table is broadcast with a size bound.  ``order`` must be total
-    (break ties explicitly) for the result to be repeatable.
+    the partitions before it.  Range bounds are sampled, and a second shuffle
+    could cut them differently, so the partitioned rows are checkpointed once
+    and both the counts and the rows are read from that one copy.  The offsets
+    table has one row per partition, so it is broadcast with a size bound.
+    ``order`` must be total (break ties explicitly) for the result to be
+    repeatable.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -35,7 +38,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("__pid").cast("bigint"), 33))
-    )
+    ).checkpoint()
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

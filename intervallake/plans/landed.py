@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from intervallake import session
 from intervallake.functions import parse_number, parse_timestamp, unreadable_timestamp
 from intervallake.operators import keep_first
-from intervallake.plans.common import DEFAULT_NOW
+from intervallake.plans.common import DEFAULT_NOW, entry_point
 from intervallake.plans.silver import enrich
 from intervallake.schemas import LANDED_DETAIL, READING_KEY
 from intervallake.sinks import overwrite
@@ -81,6 +81,7 @@ def dedupe_landed(typed: DataFrame, count_as: str | None = None) -> DataFrame:
     return keep_first(typed, READING_KEY, LANDED_ORDER, count_as=count_as)
 
 
+@entry_point
 def lenient_parse_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed record typed, with the unified measure; repeated rows stay."""
     typed = type_landed(source_table(spark, source_dir, "interval_readings"))
@@ -89,6 +90,7 @@ def lenient_parse_readings(spark: SparkSession, source_dir: str) -> DataFrame:
         *TYPED_COLUMNS[:-1], "intensity_value", "ingestion_ts")
 
 
+@entry_point
 def invalid_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed records whose non-NULL bounds cannot be read: the rows a strict load rejects."""
     checked = with_bound_checks(source_table(spark, source_dir, "interval_readings"))
@@ -97,6 +99,7 @@ def invalid_readings(spark: SparkSession, source_dir: str) -> DataFrame:
         "bad_from", "bad_to", "ingestion_ts")
 
 
+@entry_point
 def dedupe_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """One landed record per reading key, the first to arrive, with the number of copies."""
     typed = type_landed(source_table(spark, source_dir, "interval_readings"))
@@ -108,6 +111,7 @@ def refine_landed(landed: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
     return enrich(dedupe_landed(type_landed(landed)), now).select(*LANDED_DETAIL_COLUMNS)
 
 
+@entry_point
 def refine_landed_readings(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW,
                            silver_root: str | None = None) -> DataFrame:
     """Refine landed records into silver detail, written partitioned by year and month."""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from intervallake import session
 from intervallake.operators import keep_first, new_keys_only, number_after
-from intervallake.plans.common import DEFAULT_NOW
+from intervallake.plans.common import DEFAULT_NOW, entry_point
 from intervallake.plans.landed import accepted_landed, dedupe_landed, rejected_landed
 from intervallake.plans.silver import (
     read_daily, read_detail, refine_detail, series_daily, write_refined,
@@ -100,6 +100,7 @@ def _bronze_select(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     return out
 
 
+@entry_point
 def bronze_over(spark: SparkSession, source_dir: str, root: str) -> BronzeTable:
     """Bronze readings: the stored history in ``source_dir`` plus this job's appended folder."""
     return BronzeTable(appended=f"{root}/bronze/intensity",
@@ -119,6 +120,7 @@ def load_landed(spark: SparkSession, landed: DataFrame, bronze: BronzeTable,
     return insert_if_absent(spark, batch, bronze, ["ingestion_ts", "batch_id"], ["position"])
 
 
+@entry_point
 def bulk_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load the landed flat records into bronze; returns the appended rows."""
     root = lake_root or session.work_dir(spark, "bulk-load")
@@ -133,6 +135,7 @@ def months_of(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_rows"), F.count_distinct("series_id").alias("series"))
 
 
+@entry_point
 def touched_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The year-month partitions a bulk load touches."""
     return months_of(bulk_load(spark, source_dir))
@@ -151,6 +154,17 @@ def month_filter(months: Sequence[tuple[int | None, int | None]]) -> Column:
     return cond
 
 
+def partition_filter(months: Sequence[tuple[int | None, int | None]]) -> Column:
+    """Rows of the given (year, month) partitions of a silver table; prunes partitions."""
+    cond = F.lit(False)
+    for year, month in months:
+        if year is None:
+            cond = cond | (F.col("year").isNull() & F.col("month").isNull())
+        else:
+            cond = cond | ((F.col("year") == year) & (F.col("month") == month))
+    return cond
+
+
 def refresh_months(spark: SparkSession, bronze: BronzeTable, silver_root: str,
                    months: Sequence[tuple[int | None, int | None]],
                    now: datetime = DEFAULT_NOW) -> dict[str, int]:
@@ -165,13 +179,14 @@ def refresh_months(spark: SparkSession, bronze: BronzeTable, silver_root: str,
     detail_path, daily_path = f"{silver_root}/intensity", f"{silver_root}/intensity_daily"
     detail_rows = replace_partitions(refine_detail(merged, now), detail_path, ["year", "month"],
                                      what="refreshed detail rows")
-    written = read_detail(spark, detail_path).where(month_filter(months))
+    written = read_detail(spark, detail_path).where(partition_filter(months))
     daily_rows = replace_partitions(series_daily(written, now), daily_path, ["year", "month"],
                                     what="refreshed daily rows")
     log.info("refreshed months %s: %d detail, %d daily rows", months, detail_rows, daily_rows)
     return {"detail": detail_rows, "daily": daily_rows}
 
 
+@entry_point
 def incremental_refresh(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW,
                         lake_root: str | None = None) -> DataFrame:
     """Refine stored bronze, bulk-load the landed records, then refresh only touched months.
@@ -187,9 +202,10 @@ def incremental_refresh(spark: SparkSession, source_dir: str, now: datetime = DE
     months = [(r["year"], r["month"]) for r in months_of(appended).select("year", "month").collect()]
     log.info("touched partitions: %s", months)
     refresh_months(spark, bronze, silver, months, now)
-    return read_daily(spark, f"{silver}/intensity_daily").where(month_filter(months))
+    return read_daily(spark, f"{silver}/intensity_daily").where(partition_filter(months))
 
 
+@entry_point
 def ignored_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored keys whose later landed values differ: corrections insert-if-absent ignores."""
     landed = accepted_landed(source_table(spark, source_dir, "interval_readings"))
@@ -214,6 +230,7 @@ def ignored_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
              F.col("last.intensity_forecast").alias("latest_forecast"))
 
 
+@entry_point
 def late_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed records behind their series' cursor at arrival.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from intervallake.plans.common import entry_point
 from intervallake.schemas import READING_KEY
 from intervallake.sources import source_table
 from intervallake.sources.responses import (
@@ -15,12 +16,14 @@ from intervallake.sources.responses import (
 MAX_ATTEMPTS = 3
 
 
+@entry_point
 def unwrap_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per reading record of every successful response; leaves kept as text."""
     parsed = parse_envelope(source_table(spark, source_dir, "api_responses")).where(usable())
     return record_texts(parsed, ["response_id", "series_id"])
 
 
+@entry_point
 def invalid_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed responses that yield no usable records, with the first reason that holds."""
     parsed = parse_envelope(source_table(spark, source_dir, "api_responses"))
@@ -61,11 +64,13 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each logical range request's outcome reconstructed from the logged attempts."""
     return request_outcomes(source_table(spark, source_dir, "api_responses")).drop("first_requested_at")
 
 
+@entry_point
 def fetch_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily fetch health: requests, first-try successes, successes after retry, failures."""
     outcomes = request_outcomes(source_table(spark, source_dir, "api_responses"))
@@ -80,6 +85,7 @@ def fetch_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def response_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reading keys that successful responses returned with differing values."""
     parsed = parse_envelope(source_table(spark, source_dir, "api_responses")).where(usable())

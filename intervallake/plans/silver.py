@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from intervallake import session
 from intervallake.functions import calendar_columns, intensity_level, nan_to_null
 from intervallake.operators import keep_first, measure_rollup
-from intervallake.plans.common import DEFAULT_NOW, stamp
+from intervallake.plans.common import DEFAULT_NOW, entry_point, stamp
 from intervallake.schemas import READING_KEY, SILVER_DAILY, SILVER_DETAIL
 from intervallake.sinks import overwrite
 from intervallake.sources import scan_or_empty, source_table
@@ -68,6 +68,7 @@ def all_series_daily(detail: DataFrame, now: datetime = DEFAULT_NOW) -> DataFram
             .select(*DAILY_COLUMNS[1:]))
 
 
+@entry_point
 def detail_of(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Silver detail of the stored bronze readings in ``source_dir``."""
     return refine_detail(source_table(spark, source_dir, "stored_readings"), now)
@@ -105,6 +106,7 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return scan_or_empty(spark, path, SILVER_DAILY).select(*DAILY_COLUMNS)
 
 
+@entry_point
 def refine_readings(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW,
                     silver_root: str | None = None) -> DataFrame:
     """Refine stored bronze readings into the silver detail and daily tables.

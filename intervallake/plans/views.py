@@ -18,28 +18,32 @@ from pyspark.sql import functions as F
 from intervallake.functions import nan_to_null
 from intervallake.operators import measure_rollup, small_position, stable, summary_statistics
 from intervallake.operators.gaps import STEP_MINUTES, grid_gaps, grid_starts
-from intervallake.plans.common import DEFAULT_NOW
+from intervallake.plans.common import DEFAULT_NOW, entry_point
 from intervallake.plans.silver import all_series_daily, detail_of, series_daily
 from intervallake.schemas import READING_KEY
 from intervallake.sources import scan_or_empty, source_table, table_path
 from intervallake.schemas import BRONZE_READINGS
 
 
+@entry_point
 def _regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "regions").select("region_id", "code", "name")
 
 
+@entry_point
 def daily_rollup(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Mean, peak and number of valid readings per UTC day over all series."""
     return all_series_daily(detail_of(spark, source_dir, now), now)
 
 
+@entry_point
 def series_daily_rollup(spark: SparkSession, source_dir: str,
                         now: datetime = DEFAULT_NOW) -> DataFrame:
     """Mean, peak and number of valid readings per series and UTC day (the silver daily table)."""
     return series_daily(detail_of(spark, source_dir, now), now)
 
 
+@entry_point
 def daily_mean_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily mean in date order, NULL date last: the data behind the daily trend chart."""
     daily = daily_rollup(spark, source_dir)
@@ -50,17 +54,20 @@ def level_counts(detail: DataFrame, groups=()) -> DataFrame:
     return detail.groupBy(*groups, "intensity_level").agg(F.count(F.lit(1)).alias("count"))
 
 
+@entry_point
 def level_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detail rows per intensity level, labels in code-point order (not by severity)."""
     counts = level_counts(detail_of(spark, source_dir))
     return small_position(counts, ["intensity_level"]).select("pos", "intensity_level", "count")
 
 
+@entry_point
 def daily_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detail rows per UTC day and intensity level: the level mix over time."""
     return level_counts(detail_of(spark, source_dir), ["date"]).select("date", "intensity_level", "count")
 
 
+@entry_point
 def level_distribution_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detail rows per region and level, with the level's share of the region's rows."""
     counts = level_counts(detail_of(spark, source_dir), ["region_id"])
@@ -69,11 +76,13 @@ def level_distribution_by_region(spark: SparkSession, source_dir: str) -> DataFr
         "region_id", "intensity_level", "count", "share")
 
 
+@entry_point
 def summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of silver intensity values."""
     return summary_statistics(detail_of(spark, source_dir), [], "intensity_value")
 
 
+@entry_point
 def region_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statistics of :func:`summary_stats` per region."""
     return summary_statistics(detail_of(spark, source_dir), ["region_id"], "intensity_value")
@@ -83,6 +92,7 @@ def region_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 APPROX_ACCURACY = 10_000
 
 
+@entry_point
 def approx_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-series count, min, max and approximate quartiles, for inputs too large for exact ones.
 
@@ -100,6 +110,7 @@ def approx_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.col("q")[2].alias("q75")))
 
 
+@entry_point
 def region_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, peak and count of valid readings per region and UTC day, with region code and name.
 
@@ -112,6 +123,7 @@ def region_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         "region_id", "code", "name", "date", "intensity_mean", "intensity_max", "interval_count")
 
 
+@entry_point
 def monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, peak and count per series and UTC month, plus days that have a valid value."""
     detail = detail_of(spark, source_dir)
@@ -123,6 +135,7 @@ def monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average intensity per region and UTC hour of day."""
     detail = detail_of(spark, source_dir).where(F.col("from_ts").isNotNull())
@@ -130,6 +143,7 @@ def hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         "region_id", "hour", "intensity_mean", "interval_count")
 
 
+@entry_point
 def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average intensity per region and UTC weekday; day_number 1 is Monday, 7 Sunday."""
     detail = (detail_of(spark, source_dir).where(F.col("from_ts").isNotNull())
@@ -138,6 +152,7 @@ def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         "region_id", "weekday", "day_number", "intensity_mean", "interval_count")
 
 
+@entry_point
 def region_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regions from lowest to highest mean intensity; ties share a rank.
 
@@ -150,6 +165,7 @@ def region_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
         "rank", "region_id", "code", "name", "intensity_mean", "interval_count")
 
 
+@entry_point
 def forecast_fallback_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series and day: intervals using the actual, falling back to the forecast, or neither."""
     detail = detail_of(spark, source_dir)
@@ -164,6 +180,7 @@ def forecast_fallback_share(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("forecast_share", F.col("forecast_count") / F.col("intervals"))
 
 
+@entry_point
 def daily_peak_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The interval(s) of each series and UTC day at which the day's highest value occurs.
 
@@ -179,11 +196,13 @@ def daily_peak_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.hour("from_ts").alias("peak_hour")))
 
 
+@entry_point
 def missing_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of half-hour starts absent between each series' first and last stored interval."""
     return grid_gaps(detail_of(spark, source_dir))
 
 
+@entry_point
 def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per series: span, distinct and missing half-hour starts, rows and rows with a value."""
     detail = detail_of(spark, source_dir)
@@ -204,6 +223,7 @@ def series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` silver detail rows by key, NULLs last: a repeatable preview.
 
@@ -215,6 +235,7 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
         "pos", *READING_KEY, "intensity_value", "intensity_level")
 
 
+@entry_point
 def readings_in_range(spark: SparkSession, source_dir: str,
                       lo: datetime = datetime(2024, 6, 1),
                       hi: datetime = datetime(2024, 7, 1)) -> DataFrame:
@@ -230,6 +251,7 @@ def readings_in_range(spark: SparkSession, source_dir: str,
         *READING_KEY, "intensity_value", "intensity_level")
 
 
+@entry_point
 def stored_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys stored more than once, with the row silver keeps and the distinct value pairs."""
     bronze = source_table(spark, source_dir, "stored_readings")
@@ -244,6 +266,7 @@ def stored_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.col("k.intensity_forecast").alias("kept_forecast"), "distinct_pairs"))
 
 
+@entry_point
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest stored interval start per series: the cursor an incremental load resumes from.
 
@@ -257,3 +280,51 @@ def marks_of(bronze: DataFrame) -> DataFrame:
     """mark = latest non-NULL from_ts (NULL if none), stored_rows = rows, per series."""
     return bronze.groupBy("series_id").agg(
         F.max("from_ts").alias("mark"), F.count(F.lit(1)).alias("stored_rows"))
+
+
+@entry_point
+def table_counts(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Row counts per stored table and refine stage.
+
+    bronze_intensity counts stored readings (duplicates included), intensity
+    the silver detail, intensity_daily the series daily rows, factors the long
+    catalogue and silver_factors its refine (one row per input row).
+    """
+    bronze = source_table(spark, source_dir, "stored_readings")
+    detail = detail_of(spark, source_dir, now)
+    factors = source_table(spark, source_dir, "fuel_factors")
+    parts = [
+        ("bronze_intensity", bronze),
+        ("intensity", detail),
+        ("intensity_daily", series_daily(detail, now)),
+        ("factors", factors),
+        ("silver_factors", factors),
+    ]
+    counted = [df.agg(F.count(F.lit(1)).alias("row_count"))
+               .select(F.lit(name).alias("table_name"), "row_count") for name, df in parts]
+    out = counted[0]
+    for c in counted[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+@entry_point
+def table_overview(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Overview of the stored tables as one long table of (section, item, value).
+
+    Sections: 'row_count' (one item per table of :func:`table_counts`),
+    'preview' (the first detail rows of :func:`preview_rows`, rendered as
+    text) and 'statistic' (the values of :func:`summary_stats`).
+    """
+    counts = table_counts(spark, source_dir, now).select(
+        F.lit("row_count").alias("section"), F.col("table_name").alias("item"),
+        F.col("row_count").cast("string").alias("value"))
+    preview = preview_rows(spark, source_dir).select(
+        F.lit("preview").alias("section"), F.col("pos").cast("string").alias("item"),
+        F.to_json(F.struct("series_id", "from_ts", "to_ts", "intensity_value",
+                           "intensity_level")).alias("value"))
+    stats = summary_stats(spark, source_dir)
+    names = stats.columns
+    stacked = stats.select(*[F.col(c).cast("string") for c in names]).unpivot(
+        [], names, "item", "value").select(F.lit("statistic").alias("section"), "item", "value")
+    return counts.unionByName(preview).unionByName(stacked)
