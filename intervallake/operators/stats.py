@@ -64,20 +64,22 @@ def summary_statistics(df: DataFrame, groups: Sequence[str], value: str) -> Data
     """Count, mean, sample std, min, q25, q50, q75 and max of the non-NULL values per group.
 
     NaN counts as NULL.  A group whose values are all NULL keeps a row with a
-    count of 0 and NULL statistics; with no groups there is always one row.
+    count of 0 and NULL statistics; with no groups there is always one row,
+    even for an empty input (a global aggregate, joined to the at most one
+    quartile row).
     """
     groups = list(groups)
-    keyed = groups or [_ALL]
-    src = df if groups else df.withColumn(_ALL, F.lit(0))
     v = nan_to_null(F.col(value))
-    base = src.groupBy(*keyed).agg(
+    stats = [
         F.count(v).alias("value_count"),
         stable(F.avg(v)).alias("mean"),
         stable(F.stddev_samp(v)).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-    )
-    quartiles = exact_quantiles(src, keyed, value)
-    out = base.join(quartiles, keyed, "left").select(
-        *keyed, "value_count", "mean", "std", "min", "q25", "q50", "q75", "max")
-    return out.drop(_ALL) if not groups else out
+    ]
+    quartiles = exact_quantiles(df, groups, value)
+    if groups:
+        out = df.groupBy(*groups).agg(*stats).join(quartiles, groups, "left")
+    else:
+        out = df.agg(*stats).join(quartiles, F.lit(True), "left")
+    return out.select(*groups, "value_count", "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -40,15 +40,16 @@ def _ts(value: datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def time_range_filter(lo: datetime | None, hi: datetime | None, with_null: bool) -> Column:
-    """from_ts in [lo, hi], or NULL when ``with_null``; also prunes ``date_part`` partitions."""
+def time_range_filter(lo: datetime | None, hi: datetime | None, with_null: bool,
+                      column: str = "from_ts") -> Column:
+    """``column`` in [lo, hi], or NULL when ``with_null``."""
     cond = F.lit(False)
     if lo is not None:
-        ts, day = F.col("from_ts"), F.col("date_part")
-        cond = ((ts >= _ts(lo)) & (ts <= _ts(hi))
-                & (day >= F.lit(lo.date())) & (day <= F.lit(hi.date())))
+        c = F.col(column)
+        lo_v, hi_v = (_ts(lo), _ts(hi)) if column == "from_ts" else (F.lit(lo.date()), F.lit(hi.date()))
+        cond = (c >= lo_v) & (c <= hi_v)
     if with_null:
-        cond = cond | F.col("from_ts").isNull()
+        cond = cond | F.col(column).isNull()
     return cond
 
 
@@ -77,7 +78,9 @@ def insert_if_absent(
     if not bounds or bounds["n"] == 0:
         return spark.createDataFrame([], T.StructType([bronze.schema[c] for c in columns]))
     stored = bronze.read(spark)
-    nearby = stored.where(time_range_filter(bounds["lo"], bounds["hi"], bool(bounds["nulls"])))
+    lo, hi, nulls = bounds["lo"], bounds["hi"], bool(bounds["nulls"])
+    nearby = bronze.read(spark, where=time_range_filter(lo, hi, nulls),
+                         appended_where=time_range_filter(lo, hi, nulls, "date_part"))
     new = new_keys_only(batch, nearby, READING_KEY)
     series = batch.select("series_id").distinct()
     base = (stored.join(series, "series_id", "left_semi").groupBy("series_id")
@@ -117,7 +120,8 @@ def load_landed(spark: SparkSession, landed: DataFrame, bronze: BronzeTable,
     """
     append(rejected_landed(landed), quarantine, what="quarantined records")
     batch = dedupe_landed(accepted_landed(landed)).withColumnRenamed("seq", "position")
-    return insert_if_absent(spark, batch, bronze, ["ingestion_ts", "batch_id"], ["position"])
+    return insert_if_absent(spark, batch, bronze, ["ingestion_ts", "batch_id"],
+                            ["position", "from_ts", "to_ts"])
 
 
 @entry_point

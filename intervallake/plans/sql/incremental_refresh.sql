@@ -6,8 +6,8 @@ FROM (SELECT series_id, CAST(timezone('UTC', from_ts) AS DATE) AS date,
              coalesce(CASE WHEN NOT isnan(intensity_actual) THEN intensity_actual END,
                       CASE WHEN NOT isnan(intensity_forecast) THEN intensity_forecast END) AS v
       FROM (SELECT *, row_number() OVER (PARTITION BY series_id, from_ts, to_ts
-                                         ORDER BY ingestion_ts, seq, region_id, intensity_actual,
-                                                  intensity_forecast, date_part) AS rn
+                                         ORDER BY ingestion_ts, seq, region_id NULLS FIRST, intensity_actual NULLS FIRST,
+                                                  intensity_forecast NULLS FIRST, date_part NULLS FIRST) AS rn
             FROM (SELECT * FROM stored_readings UNION ALL SELECT * FROM bulk_appended))
       WHERE rn = 1)
 WHERE (y, m) IN (SELECT (year(timezone('UTC', from_ts)), month(timezone('UTC', from_ts))) FROM bulk_appended)

@@ -14,6 +14,6 @@ SELECT series_id, region_id, batch_id, seq, from_ts, to_ts, intensity_actual, in
             ELSE 'very high' END AS intensity_level,
        TIMESTAMPTZ '2025-03-15 00:00:00+00' AS processed_ts
 FROM (SELECT *, row_number() OVER (PARTITION BY series_id, from_ts, to_ts
-                                   ORDER BY ingestion_ts, batch_id, seq, region_id,
-                                            intensity_actual, intensity_forecast) AS rn
+                                   ORDER BY ingestion_ts, batch_id, seq, region_id NULLS FIRST,
+                                            intensity_actual NULLS FIRST, intensity_forecast NULLS FIRST) AS rn
       FROM landed_typed) WHERE rn = 1

@@ -19,7 +19,7 @@ FROM (
          coalesce(CASE WHEN NOT isnan(intensity_actual) THEN intensity_actual END,
                   CASE WHEN NOT isnan(intensity_forecast) THEN intensity_forecast END) AS intensity_value,
          row_number() OVER (PARTITION BY series_id, from_ts, to_ts
-                            ORDER BY ingestion_ts, seq, region_id, intensity_actual,
-                                     intensity_forecast, date_part) AS rn
+                            ORDER BY ingestion_ts, seq, region_id NULLS FIRST, intensity_actual NULLS FIRST,
+                                     intensity_forecast NULLS FIRST, date_part NULLS FIRST) AS rn
   FROM stored_readings
 ) WHERE rn = 1

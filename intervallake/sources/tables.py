@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from intervallake.schemas import BRONZE_READINGS, TABLES
@@ -58,9 +58,24 @@ class BronzeTable:
     history: Sequence[str] = ()
     schema: T.StructType = field(default_factory=lambda: BRONZE_READINGS)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, where: Column | None = None,
+             appended_where: Column | None = None) -> DataFrame:
+        """The whole table, optionally filtered.
+
+        ``appended_where`` is added for the appended folder only, which this
+        library writes with ``date_part`` equal to the UTC date of
+        ``from_ts``; it can therefore prune partitions there, while history
+        written elsewhere is filtered by ``where`` alone.
+        """
         parts = [read_table(spark, p, self.schema) for p in self.history]
-        parts.append(self.read_appended(spark))
+        if where is not None:
+            parts = [p.where(where) for p in parts]
+        appended = self.read_appended(spark)
+        if where is not None:
+            appended = appended.where(where)
+        if appended_where is not None:
+            appended = appended.where(appended_where)
+        parts.append(appended)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
