@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from intervallake.session import stage_dir
+from intervallake.sinks.writers import materialize
+
 
 def small_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
     """Position by a total order, for outputs whose size is bounded (a few thousand rows).
@@ -25,8 +28,9 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     position follows from ``monotonically_increasing_id`` (whose low bits count
     rows in partition order), and each partition is offset by the row counts of
     the partitions before it.  Range bounds are sampled, and a second shuffle
-    could cut them differently, so the partitioned rows are checkpointed once
-    and both the counts and the rows are read from that one copy.  The offsets
+    could cut them differently, so the partitioned rows are written once below
+    the checkpoint root and both the counts and the rows are read from that
+    one copy.  The offsets
     table has one row per partition, so it is broadcast with a size bound.
     ``order`` must be total (break ties explicitly) for the result to be
     repeatable.
@@ -38,7 +42,8 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("__pid").cast("bigint"), 33))
-    ).checkpoint()
+    )
+    ranged = materialize(ranged, stage_dir(df.sparkSession, "position"))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

@@ -71,6 +71,35 @@ def rejected_landed(df: DataFrame) -> DataFrame:
     return checked.withColumn("failing_column", failing)
 
 
+RAW_LANDED = ["series_id", "region_id", "batch_id", "seq", "interval_from", "interval_to",
+              "intensity_actual", "intensity_forecast", "intensity_index", "ingestion_ts"]
+
+
+def typed_with_checks(df: DataFrame) -> DataFrame:
+    """Raw landed columns, their typed forms and the bound checks, from one parse of the text.
+
+    The raw measure texts are kept as raw_actual/raw_forecast for quarantine;
+    :data:`TYPED_COLUMNS` selects the typed row.  A bound is unreadable when its
+    text is not NULL but its parsed value is.
+    """
+    typed = df.select(
+        *[c for c in RAW_LANDED if c in df.columns and not c.startswith("intensity_")],
+        F.col("intensity_actual").alias("raw_actual") if "intensity_actual" in df.columns
+        else F.lit(None).cast("string").alias("raw_actual"),
+        F.col("intensity_forecast").alias("raw_forecast") if "intensity_forecast" in df.columns
+        else F.lit(None).cast("string").alias("raw_forecast"),
+        parse_timestamp("interval_from").alias("from_ts"),
+        parse_timestamp("interval_to").alias("to_ts"),
+        _measure(df, "intensity_actual").alias("intensity_actual"),
+        _measure(df, "intensity_forecast").alias("intensity_forecast"),
+    )
+    bad_from = F.col("interval_from").isNotNull() & F.col("from_ts").isNull()
+    bad_to = F.col("interval_to").isNotNull() & F.col("to_ts").isNull()
+    return typed.withColumns({"bad_from": bad_from, "bad_to": bad_to}).withColumn(
+        "failing_column", F.concat_ws(",", F.when(F.col("bad_from"), F.lit("interval_from")),
+                                      F.when(F.col("bad_to"), F.lit("interval_to"))))
+
+
 def dedupe_landed(typed: DataFrame, count_as: str | None = None) -> DataFrame:
     """The first landed row per parsed key by (ingestion_ts, batch_id, seq).
 

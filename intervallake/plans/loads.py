@@ -21,12 +21,14 @@ from pyspark.sql import types as T
 from intervallake import session
 from intervallake.operators import keep_first, new_keys_only, number_after
 from intervallake.plans.common import DEFAULT_NOW, entry_point
-from intervallake.plans.landed import accepted_landed, dedupe_landed, rejected_landed
+from intervallake.plans.landed import (
+    RAW_LANDED, TYPED_COLUMNS, accepted_landed, dedupe_landed, typed_with_checks,
+)
 from intervallake.plans.silver import (
     read_daily, read_detail, refine_detail, series_daily, write_refined,
 )
 from intervallake.schemas import BRONZE_READINGS, READING_KEY
-from intervallake.sinks import append, replace_partitions
+from intervallake.sinks import append, materialize, replace_partitions
 from intervallake.sources import BronzeTable, source_table, table_path
 
 log = logging.getLogger("intervallake")
@@ -66,11 +68,13 @@ def insert_if_absent(
     ``batch`` holds one row per key (deduplicated) with the bronze measures,
     ``ingestion_ts`` and the ``buckets``/``order`` columns that number new
     rows after the series' stored ones.  The batch and the appended rows are
-    checkpointed, so the returned DataFrame is what was written even after the
-    table has grown, and a lost executor recomputes nothing from the source.
-    An empty result writes nothing.
+    materialized (written once under the checkpoint root and read back), so
+    the returned DataFrame is what was written even after the table has grown,
+    and a lost executor recomputes nothing from the source.  An empty result
+    writes nothing.
     """
-    batch = batch.checkpoint()
+    stage = session.stage_dir(spark, "insert")
+    batch = materialize(batch, f"{stage}/batch")
     bounds = batch.agg(F.min("from_ts").alias("lo"), F.max("from_ts").alias("hi"),
                        F.max(F.col("from_ts").isNull()).alias("nulls"),
                        F.count(F.lit(1)).alias("n")).first()
@@ -86,8 +90,8 @@ def insert_if_absent(
     base = (stored.join(series, "series_id", "left_semi").groupBy("series_id")
             .agg(F.max("seq").alias("max_seq")))
     numbered = number_after(new.drop("seq"), base, "series_id", buckets, order)
-    rows = (numbered.withColumn("date_part", F.to_date("from_ts"))
-            .select(*_bronze_select(numbered, columns))).checkpoint()
+    rows = materialize(numbered.withColumn("date_part", F.to_date("from_ts"))
+                       .select(*_bronze_select(numbered, columns)), f"{stage}/rows")
     appended = append(rows, bronze.appended, ["date_part"], what="bronze rows")
     log.info("insert-if-absent: %d batch keys, %d appended", bounds["n"], appended)
     return rows
@@ -118,8 +122,14 @@ def load_landed(spark: SparkSession, landed: DataFrame, bronze: BronzeTable,
     rows are deduplicated (first by ingestion_ts, batch_id, seq), keep their
     own ingestion_ts, and are numbered after the series' stored rows.
     """
-    append(rejected_landed(landed), quarantine, what="quarantined records")
-    batch = dedupe_landed(accepted_landed(landed)).withColumnRenamed("seq", "position")
+    checked = materialize(typed_with_checks(landed), f"{session.stage_dir(spark, 'landed')}/typed")
+    rejected = checked.where(F.col("bad_from") | F.col("bad_to"))
+    raw = [F.col("raw_actual").alias("intensity_actual") if c == "intensity_actual" else
+           F.col("raw_forecast").alias("intensity_forecast") if c == "intensity_forecast" else F.col(c)
+           for c in RAW_LANDED if c in checked.columns or c in ("intensity_actual", "intensity_forecast")]
+    append(rejected.select(*raw, "failing_column"), quarantine, what="quarantined records")
+    accepted = checked.where(~F.col("bad_from") & ~F.col("bad_to")).select(*TYPED_COLUMNS)
+    batch = dedupe_landed(accepted).withColumnRenamed("seq", "position")
     return insert_if_absent(spark, batch, bronze, ["ingestion_ts", "batch_id"],
                             ["position", "from_ts", "to_ts"])
 

@@ -45,3 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/intervallake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_dir(spark: SparkSession, name: str = "stage") -> str:
+    """A fresh folder for one intermediate result, below the checkpoint root."""
+    return work_dir(spark, f"_{name}")

@@ -1,7 +1,8 @@
 """Writers for stored tables."""
 
 from intervallake.sinks.writers import (
-    append, overwrite, replace_partitions, write_counted,
+    append, materialize, overwrite, rebalanced, replace_partitions, write_counted,
 )
 
-__all__ = ["append", "overwrite", "replace_partitions", "write_counted"]
+__all__ = ["append", "materialize", "overwrite", "rebalanced", "replace_partitions",
+           "write_counted"]

@@ -31,12 +31,23 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by: Sequence[st
     return rows
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows by the partition columns into output tasks of a reasonable size.
+
+    The ``rebalance`` hint lets adaptive execution split large partitions and
+    merge small ones, so a partitioned write produces few files per partition
+    value instead of one per task and value, without sending a whole day to
+    one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), what: str = "rows") -> int:
     """Append ``df``; an empty input writes nothing at all and returns 0."""
     if df.isEmpty():
         log.info("append: nothing to write to %s", path)
         return 0
-    return write_counted(df, path, "append", partition_by, what=what)
+    return write_counted(rebalanced(df, partition_by), path, "append", partition_by, what=what)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), what: str = "rows",
@@ -45,7 +56,7 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), what:
     if skip_empty and df.isEmpty():
         log.info("overwrite: empty input, %s left as it is", path)
         return 0
-    return write_counted(df, path, "overwrite", partition_by, what=what)
+    return write_counted(rebalanced(df, partition_by), path, "overwrite", partition_by, what=what)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
@@ -53,5 +64,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     """Replace only the partitions that ``df`` has rows for; other files stay untouched."""
     if df.isEmpty():
         return 0
-    return write_counted(df, path, "overwrite", partition_by,
+    return write_counted(rebalanced(df, partition_by), path, "overwrite", partition_by,
                          options={"partitionOverwriteMode": "dynamic"}, what=what)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return it read back: a cut in the lineage.
+
+    Later actions read the written files instead of recomputing the plan, so
+    the result stays what it was even if its inputs change (a load reading the
+    table it appends to), and a lost executor recomputes nothing upstream.
+    The folder should lie under the shared checkpoint root.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
