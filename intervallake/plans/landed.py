@@ -33,19 +33,20 @@ def _measure(df: DataFrame, name: str):
     return parse_number(F.col(name)) if name in df.columns else F.lit(None).cast("double")
 
 
-def type_landed(df: DataFrame) -> DataFrame:
+def type_landed(df: DataFrame, keep_index: bool = False) -> DataFrame:
     """Bounds to UTC timestamps, measures to numbers; unreadable text becomes NULL.
 
     A measure column missing from the landed schema counts as all NULL.  The
-    service's own band label (intensity_index) is not kept.
+    service's own band label (intensity_index) is kept only with ``keep_index``.
     """
+    extra = [F.col("intensity_index")] if keep_index else []
     return df.select(
         "series_id", "region_id", "batch_id", "seq",
         parse_timestamp("interval_from").alias("from_ts"),
         parse_timestamp("interval_to").alias("to_ts"),
         _measure(df, "intensity_actual").alias("intensity_actual"),
         _measure(df, "intensity_forecast").alias("intensity_forecast"),
-        "ingestion_ts",
+        "ingestion_ts", *extra,
     )
 
 
@@ -152,3 +153,27 @@ def refine_landed_readings(spark: SparkSession, source_dir: str, now: datetime =
                         what="silver detail rows")
     log.info("landed records: %d before dedupe, %d after", before, written)
     return scan_or_empty(spark, path, LANDED_DETAIL).select(*LANDED_DETAIL_COLUMNS)
+
+
+@entry_point
+def index_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, how often the service's own band label agrees with the computed level.
+
+    Landed records are typed and deduplicated as for the silver refine, keeping
+    the label of the surviving row.  labelled = rows with both a label and a
+    value; agreeing = those whose label, lower-cased and stripped, equals the
+    intensity level of the unified value; share = agreeing / labelled.
+    """
+    from intervallake.functions import clean_fuel_name, intensity_level
+
+    landed = source_table(spark, source_dir, "interval_readings")
+    typed = type_landed(landed, keep_index=True).withColumn(
+        "intensity_index", clean_fuel_name("intensity_index"))
+    first = keep_first(typed, READING_KEY, LANDED_ORDER)
+    value = F.coalesce("intensity_actual", "intensity_forecast")
+    rows = first.where(F.col("intensity_index").isNotNull() & value.isNotNull()).select(
+        "region_id", (F.col("intensity_index") == intensity_level(value)).alias("agrees"))
+    return rows.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count(F.when(F.col("agrees"), 1)).alias("agreeing"),
+    ).withColumn("share", F.col("agreeing") / F.col("labelled"))

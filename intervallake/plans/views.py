@@ -328,3 +328,22 @@ def table_overview(spark: SparkSession, source_dir: str, now: datetime = DEFAULT
     stacked = stats.select(*[F.col(c).cast("string") for c in names]).unpivot(
         [], names, "item", "value").select(F.lit("statistic").alias("section"), "item", "value")
     return counts.unionByName(preview).unionByName(stacked)
+
+
+@entry_point
+def forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series and UTC day, how far the forecast was from the actual where both exist.
+
+    pairs = detail rows with both measures; mean_error = mean of actual minus
+    forecast (positive when the forecast ran low); mean_abs_error and
+    max_abs_error of the absolute difference.  Days without a pair get no row.
+    """
+    detail = detail_of(spark, source_dir)
+    diff = nan_to_null(F.col("intensity_actual")) - nan_to_null(F.col("intensity_forecast"))
+    pairs = detail.select("series_id", "date", diff.alias("d")).where(F.col("d").isNotNull())
+    return pairs.groupBy("series_id", "date").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        stable(F.avg("d")).alias("mean_error"),
+        stable(F.avg(F.abs("d"))).alias("mean_abs_error"),
+        F.max(F.abs("d")).alias("max_abs_error"),
+    )

@@ -39,6 +39,16 @@ def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` with its own schema, or None if the path does not exist."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def source_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the known tables, read from ``root`` with its declared schema."""
     return read_table(spark, table_path(root, name), TABLES[name])
