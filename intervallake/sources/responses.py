@@ -94,3 +94,31 @@ def quarantined_responses(responses: DataFrame) -> DataFrame:
     parsed = parse_envelope(responses)
     reason = F.coalesce(failure_reason(), F.when(has_unreadable_bound(), F.lit("unreadable_bound")))
     return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("env")
+
+
+def triaged_responses(responses: DataFrame) -> DataFrame:
+    """Each landed response parsed once: its reason for quarantine, or its parsed data list.
+
+    ``reason`` is NULL for a usable response without unreadable bounds; those
+    rows carry ``env`` (the parsed list) and no body, the others carry the raw
+    body and no parse.  Write the result once (``materialize``) and derive
+    both the records and the quarantine from it, so bodies are parsed once.
+    """
+    parsed = parse_envelope(responses)
+    reason = F.coalesce(failure_reason(), F.when(has_unreadable_bound(), F.lit("unreadable_bound")))
+    keep = [c for c in responses.columns if c != "body"]
+    return parsed.withColumn("reason", reason).select(
+        *keep, "reason",
+        F.when(F.col("reason").isNull(), F.struct(F.col("env.data").alias("data"))).alias("env"),
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+    )
+
+
+def records_of(triaged: DataFrame) -> DataFrame:
+    """Typed records of the usable responses of a :func:`triaged_responses` table."""
+    return typed_records(record_texts(triaged.where(F.col("reason").isNull()), RESPONSE_KEEP))
+
+
+def quarantine_of(triaged: DataFrame) -> DataFrame:
+    """The quarantined responses of a :func:`triaged_responses` table, with the reason."""
+    return triaged.where(F.col("reason").isNotNull()).drop("env")
