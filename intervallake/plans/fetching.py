@@ -91,6 +91,20 @@ def fetch_landing(spark: SparkSession, source_dir: str, lake_root: str | None =
     return land(attempts.unionByName(snapshots), f"{root}/landing")
 
 
+def fetch_catalogue(spark: SparkSession, transport: Transport, landing: str,
+                    path: str = "/intensity/factors") -> DataFrame:
+    """Fetch the whole factor catalogue (one request, with retries) and land it raw."""
+    request = spark.createDataFrame([(0, None, None, path, None, None)],
+                                    "request_id long, series_id long, region_id long, "
+                                    "request_path string, window_from string, window_to string")
+    fetched = fetch_with_retry(request, transport).select(
+        F.lit("factors").alias("source"), "request_id",
+        F.xxhash64("request_id", "attempt", "requested_at").alias("response_id"), "series_id",
+        "region_id", "request_path", "attempt", F.col("requested_at").alias("fetched_at"),
+        "status", "body")
+    return land(fetched, landing)
+
+
 def live_fetch(spark: SparkSession, windows: DataFrame, transport: Transport, landing: str,
                now: datetime = DEFAULT_NOW) -> DataFrame:
     """Fetch the chunks of ``windows`` through ``transport`` and land every attempt."""
