@@ -11,7 +11,7 @@ FROM (SELECT * FROM (
           ON k.series_id = r.series_id
         WHERE r.requested_at < TIMESTAMPTZ '2025-03-15 00:00:00+00'
           AND r.from_ts >= coalesce(k.mark + INTERVAL 30 MINUTE,
-                                    TIMESTAMPTZ '2025-03-15 00:00:00+00' - INTERVAL 7 DAY)
+                                    TIMESTAMPTZ '2025-03-15 00:00:00+00' - INTERVAL 168 HOUR)
           AND r.from_ts < TIMESTAMPTZ '2025-03-15 00:00:00+00') f
       WHERE rn = 1
         AND NOT EXISTS (SELECT 1 FROM stored_readings s
