@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,11 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that must materialise intermediate results or keep tables of their own
-    write below it, so that a lost executor never takes data with it.
+    write below it, so that a lost executor never takes data with it.  When
+    none is set, a session in local mode (one machine) gets a fresh temporary
+    folder; any other session must name a shared folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="intervallake-checkpoints-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
