@@ -81,14 +81,13 @@ def insert_if_absent(
     columns = BRONZE_COLUMNS + list(extra_columns)
     if not bounds or bounds["n"] == 0:
         return spark.createDataFrame([], T.StructType([bronze.schema[c] for c in columns]))
-    stored = bronze.read(spark)
     lo, hi, nulls = bounds["lo"], bounds["hi"], bool(bounds["nulls"])
     nearby = bronze.read(spark, where=time_range_filter(lo, hi, nulls),
                          appended_where=time_range_filter(lo, hi, nulls, "date_part"))
     new = new_keys_only(batch, nearby, READING_KEY)
     series = batch.select("series_id").distinct()
-    base = (stored.join(series, "series_id", "left_semi").groupBy("series_id")
-            .agg(F.max("seq").alias("max_seq")))
+    base = bronze.series_cursor(spark).join(series, "series_id", "left_semi").select(
+        "series_id", "max_seq")
     numbered = number_after(new.drop("seq"), base, "series_id", buckets, order)
     rows = materialize(numbered.withColumn("date_part", F.to_date("from_ts"))
                        .select(*_bronze_select(numbered, columns)), f"{stage}/rows")
