@@ -154,3 +154,13 @@ def test_column_names_that_collide_fail(spark):
 
 def test_table_path_layout():
     assert table_path("/data/x/", "regions") == "/data/x/regions.parquet"
+
+
+def test_series_cursor_equals_a_direct_aggregate(spark, src, tmp_path):
+    bronze = loads.bronze_over(spark, src, str(tmp_path))
+    loads.load_landed(spark, source_table(spark, src, "interval_readings"), bronze,
+                      str(tmp_path / "quarantine"))
+    direct = bronze.read(spark).groupBy("series_id").agg(
+        F.max("from_ts").alias("mark"), F.max("seq").alias("max_seq"))
+    assert _rows(bronze.series_cursor(spark)) == _rows(direct)
+    assert _rows(bronze.series_cursor(spark)) == _rows(direct)
