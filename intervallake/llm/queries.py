@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, packing, token_counts, toxicity
+from . import decontamination, near_duplicates, packing, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(docs, _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
