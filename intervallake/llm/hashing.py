@@ -1,7 +1,7 @@
 """Hashes of words and word runs for whole batches of texts, and packed rows to shuffle them.
 
 A corpus has a hundred times more words than Spark rows should carry one by one, so hashes
-travel as binary arrays: one row for each batch and shard, a shard being a range of hashes.
+travel as binary arrays: one row for each batch and shard.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: Bytes of text hashed at once; a longer text is hashed alone.
 BYTES_AT_ONCE = 2_000_000
 #: Characters of text for each shard, so that a shard fits a worker at any corpus size.
-CHARS_PER_SHARD = 16_000_000
+CHARS_PER_SHARD = 8_000_000
 
 _random = np.random.default_rng(20_240_101)
 _BYTE = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -78,9 +78,14 @@ def shard_count(docs: DataFrame, text_col: str) -> int:
     return int(max(12, chars // CHARS_PER_SHARD))
 
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash.  Hashes are mixed anew, as those chosen for being small crowd together."""
+    return ((mix(hashes ^ np.uint64(_RADIX)) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
 def by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
     """Split parallel arrays by the shard of their hash: (shard, the arrays' bytes)."""
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    shard = shard_of(hashes, shards)
     order = np.argsort(shard.astype(np.uint16 if shards < 65_536 else np.int64), kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
     ordered = [c[order] for c in (hashes, *columns)]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import stage_dir
 from .components import components
-from .hashing import batched, by_shard, mix, shard_count, unpacked, word_hashes
+from .hashing import batched, by_shard, mix, shard_count, shard_of, unpacked, word_hashes
 
 WORDS = 5
 #: A shingle in more documents than this is ordered last, as far as the most frequent
@@ -87,8 +87,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def short_form(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shard and lower half of a hash: what the frequency count tells shingles apart by."""
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    return (shard << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
+    return (shard_of(hashes, shards) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, shards: int) -> np.ndarray:
