@@ -30,8 +30,8 @@ WORDS = 5
 #: A shingle in more documents than this is ordered last, as far as the most frequent
 #: ``MOST_FREQUENT`` go (their hashes are broadcast; the order changes no result).
 FREQUENT, MOST_FREQUENT = 32, 1 << 20
-#: Sets that are compared in one task; larger groups are compared block by block.
-SETS_AT_ONCE = 2_000
+#: Shingles of all sets that are compared in one task; larger groups are compared block by block.
+SHINGLES_AT_ONCE = 500_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -246,7 +246,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                   .mapInArrow(index, "shard int, shingle binary, set_key binary, size binary, place binary")
                   .groupBy("shard").applyInArrow(join, "a bigint, b bigint"))
     groups = components(candidates)
-    distinct = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"))
+    distinct = signed.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     links = _compared(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                       groups.withColumnRenamed("node", "set_key").join(distinct, "set_key"), percent)
     linked = components(links).withColumnRenamed("node", "set_key")
@@ -260,10 +261,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 
 
 def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Exact links inside the groups of ``members`` (set_key, id, component), few per set."""
+    """Exact links inside the groups of ``members`` (set_key, id, n_shingles, component), few per set."""
     members = _written(members, "members")
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / SETS_AT_ONCE).alias("blocks"))
-    tasks = 1 + members.count() // SETS_AT_ONCE
+    sizes = members.groupBy("component").agg(
+        F.ceil(F.sum("n_shingles") / SHINGLES_AT_ONCE).alias("blocks"))
+    tasks = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_AT_ONCE
     block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
     # A group of several blocks is compared block with block, so each set goes to every pair.
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(

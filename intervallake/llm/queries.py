@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, near_duplicates, packing, repeated_text, token_counts, toxicity
+from . import (
+    decontamination, near_duplicates, packing, repeated_text, secrets, token_counts, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +68,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur twice."""
     cut = repeated_text.without_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and the places of all that is found."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
+    base = F.concat("assign", "access", "hex")
+    return found.select(
+        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+        secrets.listed(F.concat(base, "random")).alias("spans"))
