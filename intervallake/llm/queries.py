@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    decontamination, near_duplicates, packing, repeated_text, secrets, token_counts, toxicity,
+    decontamination, language_model, near_duplicates, packing, repeated_text, secrets,
+    token_counts, toxicity, vector_links,
 )
 
 
@@ -79,3 +80,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
         F.sha2(secrets.listed(base), 256).alias("base_sha256"),
         secrets.listed(F.concat(base, "random")).alias("spans"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that are nearly parallel."""
+    return vector_links.linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a model of four fifths of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = toxicity.fold("doc_id") == 1
+    model = language_model.train(docs.where(~held_out))
+    return language_model.text_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
