@@ -15,6 +15,7 @@ each group connected leave a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,10 @@ from .hashing import batched, by_shard, mix, shard_count, shard_of, unpacked, wo
 WORDS = 5
 #: A shingle in more documents than this is ordered last, as far as the most frequent
 #: ``MOST_FREQUENT`` go (their hashes are broadcast; the order changes no result).
-FREQUENT, MOST_FREQUENT = 32, 1 << 20
-#: Shingles of all sets that are compared in one task; larger groups are compared block by block.
-SHINGLES_AT_ONCE = 500_000
+FREQUENT, MOST_FREQUENT = 8, 1 << 20
+#: Shingles of all sets that are compared in one task.  Larger groups are cut into classes of
+#: similar set size, and those into blocks, and each block meets only blocks of sizes near its own.
+SHINGLES_AT_ONCE = 1_000_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -263,17 +265,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Exact links inside the groups of ``members`` (set_key, id, n_shingles, component), few per set."""
     members = _written(members, "members")
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / SHINGLES_AT_ONCE).alias("blocks"))
-    tasks = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_AT_ONCE
-    block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
-    # A group of several blocks is compared block with block, so each set goes to every pair.
-    pairs = F.when(F.col("blocks") == 1, F.array(F.struct(
-        F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("task"), F.lit(0).alias("i"), F.lit(0).alias("j")))
-    ).otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1), lambda other: F.struct(
-        F.col("component").alias("task"), F.least(block, other).alias("i"),
-        (F.greatest(block, other) + 1).alias("j"))))
-    dealt = (members.join(sizes, "component").select("set_key", "id", "component", pairs.alias("pairs"))
+    total = F.sum("n_shingles")
+    tasks = 1 + (members.agg(total).first()[0] or 0) // SHINGLES_AT_ONCE
+    # Sizes of similar sets differ by 100 / percent at most, so by one class at most.
+    sized = members.withColumn("class", F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
+                               if percent < 100 else F.col("n_shingles").cast("int"))
+    blocks = F.struct("class", F.ceil(total / SHINGLES_AT_ONCE).cast("int").alias("blocks"), total.alias("total"))
+    sizes = (sized.groupBy("component", "class").agg(blocks.alias("c")).groupBy("component")
+             .agg(F.collect_list("c").alias("classes"), F.sum("c.total").alias("total")))
+    near = F.filter("classes", lambda c: F.abs(c["class"] - F.col("class")) <= 1)
+    own = F.struct(F.col("class"), F.pmod(F.xxhash64("set_key"), F.filter(
+        "classes", lambda c: c["class"] == F.col("class"))[0]["blocks"]).cast("int").alias("block"))
+    others = F.flatten(F.transform(near, lambda c: F.transform(
+        F.sequence(F.lit(0), c["blocks"] - 1), lambda b: F.struct(c["class"].alias("class"), b.alias("block")))))
+    one = F.struct(F.lit(-1).alias("class"), F.lit(0).alias("block"))
+    pairs = F.when(F.col("total") <= SHINGLES_AT_ONCE, F.array(F.struct(
+        F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("task"), one.alias("i"), one.alias("j")))
+    ).otherwise(F.transform(others, lambda other: F.struct(
+        F.col("component").alias("task"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
+    dealt = (sized.join(sizes, "component").select("set_key", "id", "component", pairs.alias("pairs"))
              .join(docs, "id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +311,8 @@ def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             b.append(keys[start + group[tied]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    pair = "array<struct<task:bigint,i:int,j:int>>"
+    unit = "struct<class:int,block:int>"
+    pair = f"array<struct<task:bigint,i:{unit},j:{unit}>>"
     return (dealt.select("set_key", "component", F.col("pairs").cast(pair).alias("pairs"), "text")
             .mapInArrow(sets, f"set_key bigint, component bigint, pairs {pair}, shingles binary")
             .select("set_key", "component", F.inline("pairs"), "shingles")
