@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # An ISO-8601 bound: date, 'T' or one space, HH:MM, optional :SS with an
 # optional fraction, then an optional 'Z' or +HH:MM / -HH:MM offset.
 TIMESTAMP_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
@@ -47,7 +47,7 @@ def parse_timestamp(c) -> Column:
     text = F.concat(
         F.substring(c, 1, 16),
         F.when(has_seconds, F.lit("")).otherwise(F.lit(":00")),
-        F.substring(c, 17, 64),
+        F.substr(c, F.lit(17)),
         F.when(has_zone, F.lit("")).otherwise(F.lit("Z")),
     )
     return F.when(c.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))

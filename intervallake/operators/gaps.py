@@ -17,7 +17,7 @@ def grid_starts(df: DataFrame, series: str = "series_id", ts: str = "from_ts",
     """
     step = step_minutes * 60 * 1_000_000
     starts = df.where(F.col(ts).isNotNull()).select(series, ts).distinct()
-    first = starts.groupBy(series).agg(F.min(ts).alias("__first"))
+    first = starts.groupBy(series).agg(F.min(ts).alias("__first"), F.max(ts).alias("__last"))
     return starts.join(first, series).withColumn(
         "on_grid", ((F.unix_micros(ts) - F.unix_micros("__first")) % step) == 0)
 
@@ -27,13 +27,14 @@ def grid_gaps(df: DataFrame, series: str = "series_id", ts: str = "from_ts",
     """One row per maximal run of absent grid starts between a series' first and last start.
 
     gap_start is the first absent start, gap_end the present start that ends
-    the run, missing_count the number of absent starts.  Neighbours are found
+    the run, missing_count the number of absent starts.  The last start ends the
+    final run even if it lies off the grid.  Neighbours are found
     inside each UTC day and then across days from per-day first and last
     starts, so no window spans a whole series: the per-day table has one row
     per day, whatever the series' size.
     """
     step = step_minutes * 60 * 1_000_000
-    present = (grid_starts(df, series, ts, step_minutes).where("on_grid")
+    present = (grid_starts(df, series, ts, step_minutes).where(F.col("on_grid") | (F.col(ts) == F.col("__last")))
                .select(series, ts, F.date_trunc("day", ts).alias("__day")))
     us = F.unix_micros
 
@@ -52,5 +53,5 @@ def grid_gaps(df: DataFrame, series: str = "series_id", ts: str = "from_ts",
         series,
         F.timestamp_micros(us("__prev") + step).alias("gap_start"),
         F.col("__next").alias("gap_end"),
-        ((us("__next") - us("__prev")) / step - 1).cast("bigint").alias("missing_count"),
+        (F.ceil((us("__next") - us("__prev")) / step) - 1).cast("bigint").alias("missing_count"),
     )

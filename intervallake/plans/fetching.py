@@ -12,7 +12,7 @@ from intervallake.functions import iso_text
 from intervallake.plans.common import DEFAULT_NOW, entry_point
 from intervallake.plans.windows import CHUNK, request_chunks
 from intervallake.schemas import struct, I, L, S, TS
-from intervallake.sinks import append
+from intervallake.sinks import write_counted
 from intervallake.sources import scan_or_empty, source_table
 from intervallake.sources.fetch import ATTEMPTS, Transport, fetch_with_retry
 from intervallake.sources.responses import parse_envelope, succeeded
@@ -24,9 +24,12 @@ LANDED = struct(
 
 
 def land(rows: DataFrame, landing: str) -> DataFrame:
-    """Write fetched rows once, partitioned by fetch date, and read them back from storage."""
-    append(rows.withColumn("fetch_date", F.to_date("fetched_at")), landing, ["fetch_date"],
-           what="landed responses")
+    """Write fetched rows, partitioned by fetch date, and read them back from storage.
+
+    The rows are computed by the write alone: each run of their plan sends the requests.
+    """
+    write_counted(rows.withColumn("fetch_date", F.to_date("fetched_at")), landing, "append",
+                  ["fetch_date"], what="landed responses")
     return scan_or_empty(spark_of(rows), landing, LANDED).select(*LANDED.fieldNames())
 
 

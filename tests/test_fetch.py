@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from intervallake.plans.fetching import fetch_catalogue
 from intervallake.sources.fetch import FileTransport, fetch_with_retry
 
 
@@ -63,3 +64,24 @@ def test_file_transport(spark, tmp_path):
     got = sorted((r.request_path, r.attempt, r.status) for r in rows)
     assert got[-1] == ("/series/1/intensity/a/b", 1, 200)
     assert [g[2] for g in got[:-1]] == [404, 404, 404]
+
+
+class CutShort:
+    """Answers 200 with a truncated body (made up for the test) once per path, then whole; logs calls."""
+
+    def __init__(self, log):
+        self.log, self.seen = str(log), set()
+
+    def __call__(self, path):
+        with open(self.log, "a") as f:
+            f.write(path + "\n")
+        first = path not in self.seen
+        self.seen.add(path)
+        return 200, '{"data": [' if first else '{"data": []}'
+
+
+def test_truncated_success_is_retried_and_landing_sends_each_attempt_once(spark, tmp_path):
+    log = tmp_path / "calls"
+    landed = fetch_catalogue(spark, CutShort(log), str(tmp_path / "landing"))
+    assert sorted((r.attempt, r.status) for r in landed.collect()) == [(1, 200), (2, 200)]
+    assert len(log.read_text().splitlines()) == 2

@@ -146,3 +146,10 @@ def test_fuel_names(spark):
     assert got == ["gas (peak)", "gas (peak)", "gas – peak", "wind", None]
     assert snake_name(" Gas (Peak)") == "gas_peak"
     assert snake_name("Imports North ") == "imports_north"
+
+
+def test_long_fraction_keeps_its_offset_and_a_final_newline_is_junk(spark):
+    texts = ["2024-01-01T00:00:00." + "0" * 60 + "+01:00", "2024-01-01T00:00\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r.t for r in df.orderBy("i").select(F.date_format(parse_timestamp("t"), "yyyy-MM-dd HH:mm").alias("t")).collect()]
+    assert got == ["2023-12-31 23:00", None]

@@ -31,6 +31,8 @@ def brute_force(starts_by_series):
                 run_start = run_start or t
                 run_len += 1
             t += STEP
+        if run_len:  # the last start lies off the grid and ends the run
+            out.add((series, run_start, last, run_len))
     return out
 
 
