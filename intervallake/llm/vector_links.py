@@ -3,7 +3,12 @@
 A rotation is three rounds of random signs and a Hadamard transform; the hash of a vector is
 the axis that the rotated vector lies closest to.  Several hashes make a bucket and several
 tables of buckets an index.  Vectors also probe the buckets in which one hash takes its second
-choice.  Every pair that meets is verified by its cosine, so none below the bound is linked.
+choice.
+
+Vectors that meet in a bucket are tied if their cosine reaches the bound.  In a crowded bucket
+all meet the same few members, which is enough to connect a group of any size with few ties.
+The members of each connected group are then compared exactly, in blocks that return only a
+number of links per vector, so no group is ever written out as pairs.
 """
 
 from __future__ import annotations
@@ -13,13 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage_dir
 from .components import components
 
 TABLES = 12
+#: A bucket with this many vectors is crowded; there, all meet only the first ``MET`` of them.
+CROWDED, MET = 32, 2
+#: Signs kept of each vector, by which most unlike pairs are told apart without the vectors.
+SIGNS = 64
+#: Vector components of one block; two blocks are compared in one task.
+NUMBERS_AT_ONCE = 1 << 21
+#: Vectors of a block that are compared with the other block at once.
+ROWS_AT_ONCE = 256
 
 
 def rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -36,19 +49,23 @@ def rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return vectors
 
 
+def padded(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with zeros up to the next power of two."""
+    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    return np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
+
+
 def buckets(vectors: np.ndarray, hashes: int) -> tuple[np.ndarray, np.ndarray]:
     """Own bucket (rows x tables) and probed buckets (rows x tables x hashes) of unit vectors."""
-    dims = vectors.shape[1]
-    width = 1 << max(1, (dims - 1).bit_length())
-    padded = np.zeros((len(vectors), width))
-    padded[:, :dims] = vectors
-    random = np.random.default_rng(dims)
+    random = np.random.default_rng(vectors.shape[1])
+    vectors = padded(vectors)
+    width = vectors.shape[1]
     own, probes = [], []
     rows = np.arange(len(vectors))
     for table in range(TABLES):
         first, second = [], []
         for _ in range(hashes):
-            turned = rotated(padded, random.choice([-1.0, 1.0], (3, width)))
+            turned = rotated(vectors, random.choice([-1.0, 1.0], (3, width)))
             size = np.abs(turned)
             for choice in (first, second):
                 axis = size.argmax(axis=1)
@@ -63,6 +80,41 @@ def buckets(vectors: np.ndarray, hashes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(own, axis=1), np.stack(probes, axis=1)
 
 
+def sign_bits(vectors: np.ndarray) -> np.ndarray:
+    """``SIGNS`` signs of each rotated vector as the bits of one number."""
+    random = np.random.default_rng(vectors.shape[1] + 1)
+    vectors = padded(vectors)
+    width = vectors.shape[1]
+    signs = [rotated(vectors, random.choice([-1.0, 1.0], (3, width))) > 0 for _ in range(-(-SIGNS // width))]
+    return np.packbits(np.concatenate(signs, axis=1)[:, :SIGNS], axis=1).view(np.int64).ravel()
+
+
+def most_differing(least: float) -> int:
+    """Signs in which two vectors with a cosine of ``least`` differ, and six deviations more."""
+    share = math.acos(max(-1.0, min(1.0, least))) / math.pi
+    return math.ceil(SIGNS * share + 6 * math.sqrt(SIGNS * share * (1 - share)))
+
+
+def linked_copies(one: np.ndarray, other: np.ndarray, copies: np.ndarray, least: float,
+                  same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Number of links from each unit vector of ``one``, and the vectors of ``one`` near each ``other``.
+
+    Links count the ``copies`` of each partner, which come for ``one`` first and then ``other``.
+    With ``same`` both are the same vectors, and none links with itself.
+    """
+    mine, theirs = copies[:len(one)], copies[-len(other):]
+    out, back = np.zeros(len(one)), np.zeros(len(other))
+    for start in range(0, len(one), ROWS_AT_ONCE):
+        part = slice(start, start + ROWS_AT_ONCE)
+        near = one[part] @ other.T >= least
+        if same:
+            near[np.arange(len(near)), start + np.arange(len(near))] = False
+        near = near.astype(float)
+        out[part] = near @ theirs
+        back += mine[part] @ near
+    return out, back
+
+
 def linked_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",
                    vector_col: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: id, ``n_links``, ``component_id`` and ``kept``.
@@ -79,12 +131,26 @@ def linked_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_i
              & F.exists(vector, lambda x: x != 0))
     rows = rows.withColumn("key", F.when(F.coalesce(valid, F.lit(False)), F.xxhash64("vector")))
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))
-    path = stage_dir(spark, "vectors")
-    (rows.where("key is not null").groupBy("key")
-     .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-     .withColumn("norm", norm).where("norm > 0 and norm < double('infinity')").write.parquet(path))
-    distinct = spark.read.parquet(path)
+    distinct = _written(
+        rows.where("key is not null").groupBy("key")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("norm", norm).where("norm > 0 and norm < double('infinity')"), "vectors")
+
+    groups = components(_ties(distinct, least)).withColumnRenamed("node", "id")
+    members = _written(distinct.join(groups, "id").select("id", "component", "copies", "vector"), "members")
+    others = _links_inside(members, least).groupBy("id").agg(F.sum("links").cast("long").alias("others"))
+    joined = (distinct.select("key", "id", "copies").join(others, "id", "left")
+              .join(members.select("id", "component"), "id", "left")
+              .select("key", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component", "id").alias("component_id")))
+    out = rows.select("id", "key").join(joined, "key", "left")
+    component = F.coalesce("component_id", "id")
+    return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                      component.alias("component_id"), (component == F.col("id")).alias("kept"))
+
 
+def _ties(distinct: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) at ``least`` or more that connect what the buckets bring together."""
     total = distinct.count()
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,35 +166,75 @@ def linked_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_i
                 hashes = max(2, math.ceil(math.log(total + 1) / math.log(2 * dims + 1)))
                 own, probes = buckets(block, hashes)
                 all_ = np.concatenate([own[:, :, None], probes], axis=2)
-                ids = batch.column("id").take(pa.array(np.repeat(rows, all_[0].size)))
+                each = all_[0].size
                 probe = np.broadcast_to(np.arange(1 + hashes) > 0, all_.shape)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.full(len(ids), dims, np.int32)), pa.array(all_.ravel()),
-                     pa.array(probe.ravel())], names=["id", "dims", "bucket", "probe"])
-
-    kind = vectors.schema[id_col].dataType.simpleString()
-    path = stage_dir(spark, "buckets")
-    distinct.select("id", "vector").mapInArrow(
-        file, f"id {kind}, dims int, bucket bigint, probe boolean").write.parquet(path)
-    filed = spark.read.parquet(path)
-    own = filed.where("not probe").select("dims", "bucket", F.col("id").alias("a"))
-    met = own.join(filed.select("dims", "bucket", F.col("id").alias("b")), ["dims", "bucket"]).where("a <> b")
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sides = [distinct.select(F.col("id").alias(s), F.col("vector").alias(f"v{s}"), F.col("norm").alias(f"n{s}"),
-                             F.col("copies").alias(f"c{s}")) for s in "ab"]
+                    [batch.column("id").take(pa.array(np.repeat(rows, each))),
+                     pa.array(np.full(len(rows) * each, dims, np.int32)), pa.array(all_.ravel()),
+                     pa.array(probe.ravel()), pa.array(np.repeat(sign_bits(block), each))],
+                    names=["id", "dims", "bucket", "probe", "signs"])
+
+    kind = distinct.schema["id"].dataType.simpleString()
+    filed = _written(distinct.select("id", "vector").mapInArrow(
+        file, f"id {kind}, dims int, bucket bigint, probe boolean, signs bigint"), "buckets")
+    bucket = Window.partitionBy("dims", "bucket")
+    first = (filed.where("not probe")
+             .withColumn("place", F.row_number().over(bucket.orderBy(F.xxhash64("id"), "id")))
+             .where(F.col("place") <= CROWDED).withColumn("present", F.count("*").over(bucket))
+             .where((F.col("present") < CROWDED) | (F.col("place") <= MET)))
+    alike = F.bit_count(F.col("signs").bitwiseXOR(F.col("met_signs"))) <= most_differing(least)
+    met = (filed.join(first.select("dims", "bucket", F.col("id").alias("met"), F.col("signs").alias("met_signs")),
+                      ["dims", "bucket"]).where((F.col("id") != F.col("met")) & alike))
+    pairs = met.select(F.least("id", "met").alias("a"), F.greatest("id", "met").alias("b")).distinct()
+    sides = [distinct.select(F.col("id").alias(s), F.col("vector").alias(f"v{s}"), F.col("norm").alias(f"n{s}"))
+             for s in "ab"]
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    path = stage_dir(spark, "links")
-    (pairs.join(sides[0], "a").join(sides[1], "b").where(dot / (F.col("na") * F.col("nb")) >= least)
-     .select("a", "b", "ca", "cb").write.parquet(path))
-    links = spark.read.parquet(path)
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .where(dot / (F.col("na") * F.col("nb")) >= least).select("a", "b"))
 
-    others = (links.select(F.col("a").alias("id"), F.col("cb").alias("n"))
-              .union(links.select("b", "ca")).groupBy("id").agg(F.sum("n").alias("others")))
-    joined = (distinct.select("key", "id", "copies").join(others, "id", "left")
-              .join(components(links.select("a", "b")).withColumnRenamed("node", "id"), "id", "left")
-              .select("key", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "id").alias("component_id")))
-    out = rows.select("id", "key").join(joined, "key", "left")
-    component = F.coalesce("component_id", "id")
-    return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                      component.alias("component_id"), (component == F.col("id")).alias("kept"))
+
+def _links_inside(members: DataFrame, least: float) -> DataFrame:
+    """(id, links) parts of the number of links of ``members`` (id, component, copies, vector).
+
+    Small groups share a task.  Large ones are cut into blocks, and each two blocks meet once.
+    """
+    numbers = F.sum(F.size("vector"))
+    tasks = 1 + (members.agg(numbers).first()[0] or 0) // NUMBERS_AT_ONCE
+    sizes = members.groupBy("component").agg(F.ceil(numbers / NUMBERS_AT_ONCE).cast("int").alias("blocks"))
+    group = F.xxhash64("component")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    whole = F.array(F.struct(F.pmod(group, F.lit(tasks)).alias("task"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
+    cut = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        group.alias("task"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    dealt = members.join(sizes, "component").select(
+        "id", group.alias("group"), "copies", "vector", own.alias("block"),
+        F.inline(F.when(F.col("blocks") == 1, whole).otherwise(cut)))
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group").combine_chunks()
+        groups, block, copies = (table.column(c).to_numpy() for c in ("group", "block", "copies"))
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        lists = table.column("vector").combine_chunks()
+        offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+        links = np.zeros(len(table))
+        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+        for start, end in zip(starts, np.r_[starts[1:], len(table)]):
+            unit = flat[offsets[start]:offsets[end]].reshape(end - start, -1)
+            unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+            if i == j:
+                links[start:end], _ = linked_copies(unit, unit, copies[start:end], least, True)
+            else:
+                sides = [np.flatnonzero(block[start:end] == side) for side in (i, j)]
+                both = np.concatenate(sides)
+                found = linked_copies(unit[sides[0]], unit[sides[1]], copies[start + both], least, False)
+                links[start + both] = np.concatenate(found)
+        return pa.table({"id": table.column("id"), "links": links})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return dealt.groupBy("task", "i", "j").applyInArrow(count, f"id {kind}, links double")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = stage_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

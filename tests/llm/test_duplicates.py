@@ -81,7 +81,10 @@ def test_suffix_array_sorts_suffixes():
             range(len(symbols)), key=lambda i: symbols[i:])
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("crowded, at_once", [(32, 1 << 21), (4, 100)])
+def test_vector_links_match_all_pairs(spark, monkeypatch, crowded, at_once):
+    monkeypatch.setattr(vector_links, "CROWDED", crowded)
+    monkeypatch.setattr(vector_links, "NUMBERS_AT_ONCE", at_once)
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 20))
     vectors = [(centres[i % 12] + random.normal(size=20) * 0.12).tolist() for i in range(150)]
@@ -98,6 +101,11 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i] <= n for i, n in enumerate(linked.sum(axis=1)))
 
 
+def test_no_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_links.linked_vectors(none).count() == 0
+
+
 @pytest.mark.parametrize("run", [near_duplicates.near_duplicates, repeated_text.without_repeats])
 def test_empty_table(docs, run):
     assert run(docs.where("false")).count() == 0
