@@ -29,7 +29,7 @@ from intervallake.plans.silver import (
 )
 from intervallake.schemas import BRONZE_READINGS, READING_KEY
 from intervallake.sinks import append, materialize, replace_partitions
-from intervallake.sources import BronzeTable, source_table, table_path
+from intervallake.sources import BronzeTable, read_if_present, source_table, table_path
 
 log = logging.getLogger("intervallake")
 
@@ -202,14 +202,16 @@ def refresh_months(spark: SparkSession, bronze: BronzeTable, silver_root: str,
 @entry_point
 def incremental_refresh(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_NOW,
                         lake_root: str | None = None) -> DataFrame:
-    """Refine stored bronze, bulk-load the landed records, then refresh only touched months.
+    """Bulk-load the landed records, then refresh only the months of silver they touch.
 
+    Stored bronze is refined in full only where there is no silver yet.
     Returns the recomputed series daily rows of the touched partitions.
     """
     root = lake_root or session.work_dir(spark, "incremental-refresh")
     bronze = bronze_over(spark, source_dir, root)
     silver = f"{root}/silver"
-    write_refined(spark, bronze.read(spark), silver, now)
+    if read_if_present(spark, f"{silver}/intensity") is None:
+        write_refined(spark, bronze.read(spark), silver, now)
     appended = load_landed(spark, source_table(spark, source_dir, "interval_readings"), bronze,
                            f"{root}/quarantine/intensity")
     months = [(r["year"], r["month"]) for r in months_of(appended).select("year", "month").collect()]

@@ -38,13 +38,14 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     (status 200 and a JSON body) ends the request.  The window that orders
     attempts spans one request (a handful of rows).
     """
-    parsed = parse_envelope(responses)
+    # Only what the outcome needs is shuffled, never the bodies.
+    attempts = parse_envelope(responses).select(
+        "request_id", "attempt", "requested_at", "response_id", "series_id", "window_from", "window_to",
+        "status", succeeded().alias("__ok"),
+        F.when(succeeded(), F.coalesce(F.size("env.data"), F.lit(0))).cast("bigint").alias("__records"))
     order = Window.partitionBy("request_id").orderBy("attempt", "requested_at", "response_id")
-    ranked = (parsed.withColumn("__rank", F.row_number().over(order))
-              .where(F.col("__rank") <= MAX_ATTEMPTS)
-              .withColumn("__ok", succeeded())
-              .withColumn("__records", F.when(F.col("__ok"), F.coalesce(F.size("env.data"), F.lit(0)))
-                          .cast("bigint")))
+    ranked = (attempts.withColumn("__rank", F.row_number().over(order))
+              .where(F.col("__rank") <= MAX_ATTEMPTS))
     out = ranked.groupBy("request_id").agg(
         F.min(F.struct("__rank", "series_id", "window_from", "window_to", "requested_at")).alias("first"),
         F.min(F.when(F.col("__ok"), F.struct("__rank", "response_id", "__records", "status"))).alias("win"),

@@ -19,6 +19,7 @@ from intervallake.functions import nan_to_null
 from intervallake.operators import measure_rollup, small_position, stable, summary_statistics
 from intervallake.operators.gaps import STEP_MINUTES, grid_gaps, grid_starts
 from intervallake.plans.common import DEFAULT_NOW, entry_point
+from intervallake.plans.factors import transform_factors
 from intervallake.plans.silver import all_series_daily, detail_of, series_daily
 from intervallake.schemas import READING_KEY
 from intervallake.sources import scan_or_empty, source_table, table_path
@@ -298,7 +299,7 @@ def table_counts(spark: SparkSession, source_dir: str, now: datetime = DEFAULT_N
         ("intensity", detail),
         ("intensity_daily", series_daily(detail, now)),
         ("factors", factors),
-        ("silver_factors", factors),
+        ("silver_factors", transform_factors(factors, now)),
     ]
     counted = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("table_name"), "row_count") for name, df in parts]

@@ -52,25 +52,19 @@ FUEL_FACTORS = struct(
 REGIONS = struct(("region_id", L), ("code", S), ("name", S), ("country", S))
 
 # Reading record inside a range response; leaves are text so that dirty
-# numbers reach the lenient cast instead of failing the JSON reader.
-READING_RECORD = T.StructType([
-    T.StructField("from", S), T.StructField("to", S),
-    T.StructField("intensity", struct(("actual", S), ("forecast", S), ("index", S))),
-])
+# numbers reach the lenient cast instead of failing the JSON reader, and the
+# measures are parsed on their own so that an odd one spoils no other record.
+READING_RECORD = struct(("from", S), ("to", S), ("intensity", S))
+INTENSITY = struct(("actual", S), ("forecast", S), ("index", S))
 
+# Field that receives text the JSON reader cannot take as declared.
 CORRUPT_FIELD = "_corrupt_record"
 
-# Envelope of a range response; the extra field receives text that is not JSON.
-READINGS_ENVELOPE = T.StructType([
-    T.StructField("data", T.ArrayType(READING_RECORD)),
-    T.StructField(CORRUPT_FIELD, S),
-])
+# Envelope of a range response.
+READINGS_ENVELOPE = struct(("data", T.ArrayType(READING_RECORD)))
 
 # Envelope of a factor snapshot: a list of fuel -> value objects.
-FACTORS_ENVELOPE = T.StructType([
-    T.StructField("data", T.ArrayType(T.MapType(S, S))),
-    T.StructField(CORRUPT_FIELD, S),
-])
+FACTORS_ENVELOPE = struct(("data", T.ArrayType(T.MapType(S, S))))
 
 # Silver detail: bronze columns, UTC calendar parts, unified measure and band.
 SILVER_DETAIL = struct(

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from intervallake.sources.tables import read_if_present
+
 log = logging.getLogger("intervallake")
 
 
@@ -52,8 +54,11 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), what: str
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), what: str = "rows",
               skip_empty: bool = True) -> int:
-    """Replace the whole table.  With ``skip_empty`` an empty input leaves it untouched."""
-    if skip_empty and df.isEmpty():
+    """Replace the whole table.  With ``skip_empty`` an empty input leaves it untouched.
+
+    The input is looked at before the write only if there is a table to protect.
+    """
+    if skip_empty and read_if_present(df.sparkSession, path) is not None and df.isEmpty():
         log.info("overwrite: empty input, %s left as it is", path)
         return 0
     return write_counted(rebalanced(df, partition_by), path, "overwrite", partition_by, what=what)
@@ -62,8 +67,6 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), what:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        what: str = "rows") -> int:
     """Replace only the partitions that ``df`` has rows for; other files stay untouched."""
-    if df.isEmpty():
-        return 0
     return write_counted(rebalanced(df, partition_by), path, "overwrite", partition_by,
                          options={"partitionOverwriteMode": "dynamic"}, what=what)
 

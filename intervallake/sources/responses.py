@@ -1,9 +1,8 @@
 """Landed range responses: envelope parsing, validity and reading records.
 
 Bodies are parsed once with a declared envelope schema whose leaves are text.
-A corrupt-record field tells truncated or non-JSON text apart from a valid
-body without a ``data`` key (``{}``), which ``from_json`` alone would both turn
-into NULL.  Unwrapping is ``posexplode`` over the parsed list, so it runs in
+Only a body that does not fit it, or has no list, is looked at again as plain
+JSON, to tell broken text from valid JSON of another shape.  Unwrapping is ``posexplode`` over the parsed list, so it runs in
 the scan's tasks without a shuffle.
 """
 
@@ -13,24 +12,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intervallake.functions import parse_number, parse_timestamp, unreadable_timestamp
-from intervallake.schemas import CORRUPT_FIELD, READINGS_ENVELOPE
+from intervallake.schemas import CORRUPT_FIELD, INTENSITY, READINGS_ENVELOPE, S, struct
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
 def parse_envelope(responses: DataFrame, schema=READINGS_ENVELOPE, name: str = "env") -> DataFrame:
-    """Add the parsed body as struct column ``name`` (NULL when the body is NULL)."""
-    return responses.withColumn(name, F.from_json("body", schema, JSON_OPTIONS))
+    """Add struct column ``name``: the ``data`` list, whether the body is ``valid`` JSON, and ``has_data``.
+
+    ``has_data`` tells whether there is a data key, whatever its value.  The
+    body is parsed as the value of a key, so text that follows it makes it invalid.
+    """
+    text = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
+    parsed = F.col("__parsed")
+    json = F.try_parse_json(text)
+    valid = (F.when(parsed.isNull(), False).when(parsed[CORRUPT_FIELD].isNull(), True)
+             .otherwise(json.isNotNull()))
+    data = parsed["body"]["data"]
+    has_data = data.isNotNull() | F.try_variant_get(json, "$.body.data", "variant").isNotNull()
+    return (responses.withColumn("__parsed", F.from_json(
+                text, struct(("body", schema), (CORRUPT_FIELD, S)), JSON_OPTIONS))
+            .withColumn(name, F.struct(F.when(valid, data).alias("data"), valid.alias("valid"),
+                                       has_data.alias("has_data")))
+            .drop("__parsed"))
 
 
 def valid_json(env: str = "env") -> Column:
-    """The body parsed as a JSON object of the envelope's shape."""
-    return F.col(env).isNotNull() & F.col(f"{env}.{CORRUPT_FIELD}").isNull()
+    """The body is one JSON value, of whatever shape."""
+    return F.col(f"{env}.valid")
 
 
 def succeeded(env: str = "env") -> Column:
     """A fetch attempt succeeded: status 200 and a body that parses as JSON."""
-    return (F.col("status") == 200) & F.coalesce(valid_json(env), F.lit(False))
+    return (F.col("status") == 200) & valid_json(env)
 
 
 def usable(env: str = "env") -> Column:
@@ -42,8 +56,8 @@ def failure_reason(env: str = "env") -> Column:
     """Why a landed response yields no usable records, or NULL when it does."""
     return (F.when(F.col("status").isNull(), F.lit("transport"))
             .when(F.col("status") != 200, F.lit("status"))
-            .when(~F.coalesce(valid_json(env), F.lit(False)), F.lit("corrupt"))
-            .when(F.col(f"{env}.data").isNull(), F.lit("no_data")))
+            .when(~valid_json(env), F.lit("corrupt"))
+            .when(~F.col(f"{env}.has_data"), F.lit("no_data")))
 
 
 def has_unreadable_bound(env: str = "env") -> Column:
@@ -58,13 +72,14 @@ def has_unreadable_bound(env: str = "env") -> Column:
 
 def record_texts(parsed: DataFrame, keep: list[str], env: str = "env") -> DataFrame:
     """One row per element of ``data`` with its 0-based position; leaves stay text."""
-    exploded = parsed.select(*keep, F.posexplode(F.col(f"{env}.data")).alias("position", "r"))
+    exploded = parsed.select(*keep, F.posexplode(F.col(f"{env}.data")).alias("position", "r")).withColumn(
+        "intensity", F.from_json("r.intensity", INTENSITY))
     return exploded.select(
         *keep, F.col("position").cast("int").alias("position"),
         F.col("r.from").alias("from_text"), F.col("r.to").alias("to_text"),
-        F.col("r.intensity.actual").alias("intensity_actual"),
-        F.col("r.intensity.forecast").alias("intensity_forecast"),
-        F.col("r.intensity.index").alias("intensity_index"),
+        F.col("intensity.actual").alias("intensity_actual"),
+        F.col("intensity.forecast").alias("intensity_forecast"),
+        F.col("intensity.index").alias("intensity_index"),
     )
 
 

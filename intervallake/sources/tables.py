@@ -40,11 +40,11 @@ def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path`` with its own schema, or None if the path does not exist."""
+    """The Parquet table at ``path`` with its own schema, or None if there are no files of it."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
