@@ -10,6 +10,6 @@ Layout below the lake root:
   quarantine/...     landed input that a load did not take, with the reason
 """
 
-from intervallake.jobs.stages import run_extract, run_refine, run_views
+from intervallake.jobs.stages import run_extract, run_fetch, run_refine, run_views
 
-__all__ = ["run_extract", "run_refine", "run_views"]
+__all__ = ["run_extract", "run_fetch", "run_refine", "run_views"]

@@ -1,6 +1,6 @@
 """Command line: python -m intervallake.jobs {extract,refine,views} --lake PATH ...
 
-The clock is read here, once per run, and passed down.
+The clock is read here and passed down.
 """
 
 from __future__ import annotations
@@ -11,13 +11,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from intervallake.jobs import run_extract, run_refine, run_views
+from intervallake.jobs import run_extract, run_fetch, run_refine, run_views
+from intervallake.sources.fetch import HttpTransport
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m intervallake.jobs")
     parser.add_argument("stage", choices=["extract", "refine", "views"])
     parser.add_argument("--lake", required=True, help="lake root folder")
+    parser.add_argument("--service", help="base address to fetch from before an extract")
+    parser.add_argument("--series", action="append", type=int, default=[],
+                        help="series to fetch although bronze has none of it yet (repeatable)")
     parser.add_argument("--responses", help="landed range responses (Parquet), for extract")
     parser.add_argument("--snapshots", help="landed factor snapshots (Parquet), for extract")
     parser.add_argument("--history", action="append", default=[],
@@ -27,7 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"intervallake-{args.stage}").getOrCreate()
     now = datetime.now(timezone.utc)
     if args.stage == "extract":
-        print(run_extract(spark, args.lake, args.responses, args.snapshots, now, args.history))
+        responses, snapshots = args.responses, args.snapshots
+        if args.service:
+            responses, snapshots = run_fetch(spark, args.lake, HttpTransport(args.service), now,
+                                             args.history, args.series)
+            now = datetime.now(timezone.utc)  # what was just fetched lies before it
+        print(run_extract(spark, args.lake, responses, snapshots, now, args.history))
     elif args.stage == "refine":
         print(run_refine(spark, args.lake, now, args.history))
     else:

@@ -1,114 +1,106 @@
-"""Fetching range responses and factor snapshots, and landing them raw with their fetch time."""
+"""Fetching range responses and factor catalogues, and landing them raw with their fetch time.
+
+Both are landed in the schemas that the extract reads, each in a folder of its own.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from intervallake import session
 from intervallake.functions import iso_text
-from intervallake.plans.common import DEFAULT_NOW, entry_point
+from intervallake.plans.common import entry_point
 from intervallake.plans.windows import CHUNK, request_chunks
-from intervallake.schemas import struct, I, L, S, TS
+from intervallake.schemas import API_RESPONSES, FACTOR_SNAPSHOTS, I
 from intervallake.sinks import write_counted
-from intervallake.sources import scan_or_empty, source_table
-from intervallake.sources.fetch import ATTEMPTS, Transport, fetch_with_retry
-from intervallake.sources.responses import parse_envelope, succeeded
+from intervallake.sources import read_table, source_table
+from intervallake.sources.fetch import ATTEMPTS, PAUSE_SECONDS, Transport, fetch_with_retry
 
-LANDED = struct(
-    ("source", S), ("request_id", L), ("response_id", L), ("series_id", L), ("region_id", L),
-    ("request_path", S), ("attempt", I), ("fetched_at", TS), ("status", I), ("body", S),
-)
+LANDED_SNAPSHOTS = T.StructType([*FACTOR_SNAPSHOTS.fields, T.StructField("attempt", I)])
+CATALOGUE_PATH = "/intensity/factors"
 
 
-def land(rows: DataFrame, landing: str) -> DataFrame:
-    """Write fetched rows, partitioned by fetch date, and read them back from storage.
+def land(rows: DataFrame, landing: str, schema: T.StructType, time_column: str) -> DataFrame:
+    """Append fetched rows, partitioned by fetch date, and read the folder back.
 
     The rows are computed by the write alone: each run of their plan sends the requests.
     """
-    write_counted(rows.withColumn("fetch_date", F.to_date("fetched_at")), landing, "append",
-                  ["fetch_date"], what="landed responses")
-    return scan_or_empty(spark_of(rows), landing, LANDED).select(*LANDED.fieldNames())
+    write_counted(rows.select(*schema.fieldNames(), F.to_date(time_column).alias("fetch_date")),
+                  landing, "append", ["fetch_date"], what="landed responses")
+    return read_table(rows.sparkSession, landing, schema)
+
 
+def land_responses(requests: DataFrame, transport: Transport | None, landing: str,
+                   pause_seconds: float = PAUSE_SECONDS) -> DataFrame:
+    """Send range requests with retries and land every attempt; returns all that is landed."""
+    fetched = fetch_with_retry(requests, transport, pause_seconds=pause_seconds)
+    response = F.xxhash64("request_id", "attempt", "requested_at").alias("response_id")
+    return land(fetched.select("*", response), landing, API_RESPONSES, "requested_at")
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
 
+def land_catalogue(requests: DataFrame, transport: Transport | None, landing: str,
+                   pause_seconds: float = PAUSE_SECONDS) -> DataFrame:
+    """Send catalogue requests with retries and land every attempt; returns all that is landed."""
+    fetched = fetch_with_retry(requests, transport, pause_seconds=pause_seconds)
+    snapshot = F.xxhash64("request_id", "attempt", "requested_at").alias("snapshot_id")
+    return land(fetched.select("*", snapshot, F.col("requested_at").alias("fetched_at")), landing,
+                LANDED_SNAPSHOTS, "fetched_at")
 
-def fetch_ranges(windows: DataFrame, transport: Transport, chunk: timedelta = CHUNK,
-                 partitions: int | None = None) -> DataFrame:
-    """Fetch every chunk of the given load windows with retries; one row per attempt."""
-    chunks = request_chunks(windows, chunk)
-    requests = chunks.select(
-        (F.xxhash64("series_id", "range_start", "range_end")).alias("request_id"), "series_id",
+
+def fetch_ranges(windows: DataFrame, transport: Transport, landing: str,
+                 chunk: timedelta = CHUNK) -> DataFrame:
+    """Fetch every chunk of the given load windows and land the answers."""
+    return land_responses(request_chunks(windows, chunk).select(
+        F.xxhash64("series_id", "range_start", "range_end").alias("request_id"), "series_id",
         F.lit(None).cast("bigint").alias("region_id"), "request_path",
-        iso_text("range_start").alias("window_from"), iso_text("range_end").alias("window_to"))
-    fetched = fetch_with_retry(requests, transport, partitions=partitions)
-    return fetched.select(
-        F.lit("intensity").alias("source"), "request_id",
-        F.xxhash64("request_id", "attempt").alias("response_id"), "series_id", "region_id",
-        "request_path", "attempt", F.col("requested_at").alias("fetched_at"), "status", "body")
+        iso_text("range_start").alias("window_from"), iso_text("range_end").alias("window_to")),
+        transport, landing)
 
 
-def replay_attempts(responses: DataFrame) -> DataFrame:
-    """The attempts the retry rule makes against a recorded service.
+def fetch_catalogue(spark: SparkSession, transport: Transport, landing: str,
+                    path: str = CATALOGUE_PATH) -> DataFrame:
+    """Fetch the whole factor catalogue (one request) and land the answer."""
+    request = spark.createDataFrame([(0, None, None, path, None, None)],
+                                    "request_id long, series_id long, region_id long, "
+                                    "request_path string, window_from string, window_to string")
+    return land_catalogue(request, transport, landing)
 
-    Attempt k of a request is made only while the earlier ones failed, up to
-    three; recorded attempts after the first success are never sent.  The
-    window spans one request's attempts.
-    """
-    parsed = parse_envelope(responses).withColumn("__ok", succeeded())
-    order = Window.partitionBy("request_id").orderBy("attempt", "requested_at", "response_id")
-    ranked = parsed.withColumn("__rank", F.row_number().over(order))
-    first_ok = F.min(F.when(F.col("__ok"), F.col("__rank"))).over(Window.partitionBy("request_id"))
-    made = (ranked.withColumn("__last", F.coalesce(first_ok, F.lit(ATTEMPTS)))
-            .where((F.col("__rank") <= F.col("__last")) & (F.col("__rank") <= ATTEMPTS)))
-    return made.select(
-        F.lit("intensity").alias("source"), "request_id", "response_id", "series_id", "region_id",
-        "request_path", F.col("__rank").cast("int").alias("attempt"),
-        F.col("requested_at").alias("fetched_at"), "status", "body")
-
-
-def snapshot_fetches(snapshots: DataFrame) -> DataFrame:
-    """Full catalogue fetches as landed rows (one request and attempt each)."""
-    return snapshots.select(
-        F.lit("factors").alias("source"), F.col("snapshot_id").alias("request_id"),
-        F.col("snapshot_id").alias("response_id"), F.lit(None).cast("bigint").alias("series_id"),
-        F.lit(None).cast("bigint").alias("region_id"), F.lit("/intensity/factors").alias("request_path"),
-        F.lit(1).alias("attempt"), F.col("fetched_at"), "status", "body")
+
+def recorded_requests(responses: DataFrame) -> DataFrame:
+    """Each logged request once, with the answers to its first attempts in order."""
+    attempt = F.struct("attempt", "requested_at", "response_id", "status", "body")
+    columns = ["series_id", "region_id", "request_path", "window_from", "window_to"]
+    answers = F.slice(F.array_sort(F.collect_list(attempt)), 1, ATTEMPTS)
+    return responses.groupBy("request_id").agg(
+        F.min(F.struct("attempt", *columns)).alias("r"), answers.alias("a")).select(
+        "request_id", *(F.col(f"r.{c}") for c in columns),
+        F.transform("a", lambda x: F.struct(x["status"], x["body"])).alias("recorded"))
 
 
 @entry_point
 def fetch_landing(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Replay the recorded range and catalogue fetches under the retry rule and land them raw.
+    """Fetch all logged ranges and catalogues again, from the recorded answers, and land them raw.
 
-    The recorded responses stand in for the remote service: each logical
-    request is sent until its first success, three attempts at most, and
-    every attempt made is landed with its fetch time.
+    The records stand in for the remote service: each request is sent until its first whole
+    answer, three times at most, and every attempt is landed with its fetch time.  An attempt
+    beyond the record gets no answer.
     """
     root = lake_root or session.work_dir(spark, "fetch-landing")
-    attempts = replay_attempts(source_table(spark, source_dir, "api_responses"))
-    snapshots = snapshot_fetches(source_table(spark, source_dir, "factor_snapshots"))
-    return land(attempts.unionByName(snapshots), f"{root}/landing")
-
-
-def fetch_catalogue(spark: SparkSession, transport: Transport, landing: str,
-                    path: str = "/intensity/factors") -> DataFrame:
-    """Fetch the whole factor catalogue (one request, with retries) and land it raw."""
-    request = spark.createDataFrame([(0, None, None, path, None, None)],
-                                    "request_id long, series_id long, region_id long, "
-                                    "request_path string, window_from string, window_to string")
-    fetched = fetch_with_retry(request, transport).select(
-        F.lit("factors").alias("source"), "request_id",
-        F.xxhash64("request_id", "attempt", "requested_at").alias("response_id"), "series_id",
-        "region_id", "request_path", "attempt", F.col("requested_at").alias("fetched_at"),
-        "status", "body")
-    return land(fetched, landing)
-
-
-def live_fetch(spark: SparkSession, windows: DataFrame, transport: Transport, landing: str,
-               now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Fetch the chunks of ``windows`` through ``transport`` and land every attempt."""
-    return land(fetch_ranges(windows, transport), landing)
+    readings = land_responses(recorded_requests(source_table(spark, source_dir, "api_responses")),
+                              None, f"{root}/landing/responses", 0)
+    snapshots = source_table(spark, source_dir, "factor_snapshots").select(
+        F.col("snapshot_id").alias("request_id"), F.lit(None).cast("bigint").alias("series_id"),
+        F.lit(None).cast("bigint").alias("region_id"), F.lit(CATALOGUE_PATH).alias("request_path"),
+        F.lit(None).cast("string").alias("window_from"), F.lit(None).cast("string").alias("window_to"),
+        F.array(F.struct("status", "body")).alias("recorded"))
+    catalogues = land_catalogue(snapshots, None, f"{root}/landing/snapshots", 0)
+    return readings.select(
+        F.lit("intensity").alias("source"), "response_id", "series_id", "request_path", "attempt",
+        F.col("requested_at").alias("fetched_at"), "status", "body").unionByName(catalogues.select(
+            F.lit("factors").alias("source"), F.col("snapshot_id").alias("response_id"),
+            F.lit(None).cast("bigint").alias("series_id"), F.lit(CATALOGUE_PATH).alias("request_path"),
+            "attempt", "fetched_at", "status", "body"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,18 +87,24 @@ def test_fetch_landing_follows_the_retry_rule(spark, src, tmp_path):
     by_request = defaultdict(list)
     for r in _table(src, "api_responses"):
         by_request[r["request_id"]].append(r)
-    want = set()
+    want = Counter()
     for attempts in by_request.values():
         attempts.sort(key=lambda r: (r["attempt"], r["requested_at"], r["response_id"]))
-        for rank, r in enumerate(attempts[:3], start=1):
-            want.add((r["response_id"], rank))
+        path = attempts[0]["request_path"]
+        for rank in 1, 2, 3:
+            if rank > len(attempts):  # beyond the record there is no answer
+                want[path, rank, None, None] += 1
+                continue
+            r = attempts[rank - 1]
+            want[path, rank, r["status"], r["body"]] += 1
             ok = r["status"] == 200 and r["body"] is not None and _valid_object(r["body"])
             if ok:
                 break
     landed = fetching.fetch_landing(spark, src, lake_root=str(tmp_path))
-    got = {(r.response_id, r.attempt) for r in landed.where("source = 'intensity'").collect()}
+    got = Counter((r.request_path, r.attempt, r.status, r.body)
+                  for r in landed.where("source = 'intensity'").collect())
     assert got == want
-    assert landed.where("source = 'factors'").count() == len(_table(src, "factor_snapshots"))
+    assert landed.where("source = 'factors' and attempt = 1").count() == len(_table(src, "factor_snapshots"))
 
 
 def _valid_object(text):

@@ -38,4 +38,4 @@ def test_fetch_catalogue(spark, tmp_path):
     served.mkdir()
     (served / "intensity__factors.json").write_text(json.dumps({"data": [{"Coal": 900}]}))
     landed = fetch_catalogue(spark, FileTransport(str(served)), str(tmp_path / "landing")).collect()
-    assert [(r.source, r.status, r.attempt) for r in landed] == [("factors", 200, 1)]
+    assert [(r.status, r.attempt) for r in landed] == [(200, 1)]
