@@ -24,10 +24,9 @@ def exact_quantiles(
     """Exact quantiles per group, by linear interpolation at position p*(n-1) from 0.
 
     Values are first counted per (group, value), which is a partial
-    aggregation, so the window that walks the ordered values sees each distinct
-    value once.  Memory is bounded by the number of distinct values of a group,
-    not its rows; the window sorts and can spill.  For columns with very many
-    distinct values use ``percentile_approx`` (see ``approx_summary_stats``).
+    aggregation.  Ranks then add up in two steps: over the whole numbers that
+    the values start with, and over the values inside each of them.  So no
+    task sees all values of a large group.
     Groups without values get no row.
     """
     whole = not groups
@@ -36,13 +35,19 @@ def exact_quantiles(
     v = nan_to_null(F.col(value))
     counts = (src.select(*groups, v.alias("__v")).where(F.col("__v").isNotNull())
               .groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c")))
-    running = Window.partitionBy(*groups).orderBy("__v").rowsBetween(
+    counts = counts.withColumn("__whole", F.floor("__v"))
+    earlier = Window.partitionBy(*groups).orderBy("__whole").rowsBetween(Window.unboundedPreceding, -1)
+    wholes = counts.groupBy(*groups, "__whole").agg(F.sum("__c").alias("__w")).select(
+        *[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)], F.col("__whole").alias("__at"),
+        F.coalesce(F.sum("__w").over(earlier), F.lit(0)).alias("__before"),
+        F.sum("__w").over(Window.partitionBy(*groups)).alias("__n"))
+    inside = Window.partitionBy(*groups, "__whole").orderBy("__v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *groups, "__v", "__c",
-        F.sum("__c").over(running).alias("__end"),
-        F.sum("__c").over(Window.partitionBy(*groups)).alias("__n"),
-    ).withColumn("__start", F.col("__end") - F.col("__c"))
+    same = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(groups)]
+    ranked = (counts.withColumn("__inside", F.sum("__c").over(inside))
+              .join(wholes, [*same, F.col("__whole") == F.col("__at")])
+              .withColumn("__end", F.col("__before") + F.col("__inside"))
+              .withColumn("__start", F.col("__end") - F.col("__c")))
 
     aggs = [F.max("__n").alias("__n")]
     for p, name in probs:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from intervallake import session
 from intervallake.functions import parse_number, parse_timestamp, unreadable_timestamp
-from intervallake.operators import keep_first
+from intervallake.operators import keep_first, stable
 from intervallake.plans.common import DEFAULT_NOW, entry_point
 from intervallake.plans.silver import enrich
 from intervallake.schemas import LANDED_DETAIL, READING_KEY
@@ -84,7 +84,7 @@ def typed_with_checks(df: DataFrame) -> DataFrame:
     text is not NULL but its parsed value is.
     """
     typed = df.select(
-        *[c for c in RAW_LANDED if c in df.columns and not c.startswith("intensity_")],
+        *[c for c in RAW_LANDED if c in df.columns and c not in ("intensity_actual", "intensity_forecast")],
         F.col("intensity_actual").alias("raw_actual") if "intensity_actual" in df.columns
         else F.lit(None).cast("string").alias("raw_actual"),
         F.col("intensity_forecast").alias("raw_forecast") if "intensity_forecast" in df.columns
@@ -177,3 +177,15 @@ def index_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("labelled"),
         F.count(F.when(F.col("agrees"), 1)).alias("agreeing"),
     ).withColumn("share", F.col("agreeing") / F.col("labelled"))
+
+
+@entry_point
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series and fetch, minutes from an interval's end to the landing of its first record."""
+    typed = type_landed(source_table(spark, source_dir, "interval_readings")).select(
+        *READING_KEY, *LANDED_ORDER).where("from_ts is not null and to_ts is not null")
+    first = keep_first(typed, READING_KEY, LANDED_ORDER)
+    delay = (F.unix_micros("ingestion_ts") - F.unix_micros("to_ts")) / 60_000_000
+    return first.select("series_id", "batch_id", delay.alias("delay")).groupBy("series_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("first_records"), stable(F.min("delay")).alias("min_delay"),
+        stable(F.median("delay")).alias("median_delay"), stable(F.max("delay")).alias("max_delay"))

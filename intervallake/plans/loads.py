@@ -113,21 +113,32 @@ def bronze_over(spark: SparkSession, source_dir: str, root: str) -> BronzeTable:
                        history=[table_path(source_dir, "stored_readings")])
 
 
-def load_landed(spark: SparkSession, landed: DataFrame, bronze: BronzeTable,
-                quarantine: str) -> DataFrame:
-    """Validate landed flat records, quarantine unreadable bounds, insert unseen keys.
+def accepted_after_quarantine(spark: SparkSession, landed: DataFrame, quarantine: str) -> DataFrame:
+    """Typed landed records whose bounds can be read; the others go to ``quarantine``.
 
-    Rejected rows go to ``quarantine`` with the failing column named.  Accepted
-    rows are deduplicated (first by ingestion_ts, batch_id, seq), keep their
-    own ingestion_ts, and are numbered after the series' stored rows.
+    Quarantined rows keep their landed columns and name the failing one.  Each
+    is kept once, however often its batch is loaded.
     """
     checked = materialize(typed_with_checks(landed), f"{session.stage_dir(spark, 'landed')}/typed")
-    rejected = checked.where(F.col("bad_from") | F.col("bad_to"))
     raw = [F.col("raw_actual").alias("intensity_actual") if c == "intensity_actual" else
            F.col("raw_forecast").alias("intensity_forecast") if c == "intensity_forecast" else F.col(c)
-           for c in RAW_LANDED if c in checked.columns or c in ("intensity_actual", "intensity_forecast")]
-    append(rejected.select(*raw, "failing_column"), quarantine, what="quarantined records")
-    accepted = checked.where(~F.col("bad_from") & ~F.col("bad_to")).select(*TYPED_COLUMNS)
+           for c in RAW_LANDED if c in checked.columns]
+    rejected = checked.where(F.col("bad_from") | F.col("bad_to")).select(*raw, "failing_column").distinct()
+    known = read_if_present(spark, quarantine)
+    if known is not None:
+        rejected = new_keys_only(rejected, known, rejected.columns)
+    append(rejected, quarantine, what="quarantined records")
+    return checked.where(~F.col("bad_from") & ~F.col("bad_to")).select(*TYPED_COLUMNS)
+
+
+def load_landed(spark: SparkSession, landed: DataFrame, bronze: BronzeTable,
+                quarantine: str) -> DataFrame:
+    """Validate landed flat records, quarantine unreadable bounds, insert unseen keys.
+
+    Accepted rows are deduplicated (first by ingestion_ts, batch_id, seq), keep
+    their own ingestion_ts, and are numbered after the series' stored rows.
+    """
+    accepted = accepted_after_quarantine(spark, landed, quarantine)
     batch = dedupe_landed(accepted).withColumnRenamed("seq", "position")
     return insert_if_absent(spark, batch, bronze, ["ingestion_ts", "batch_id"],
                             ["position", "from_ts", "to_ts"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from intervallake.operators import stable
 from intervallake.plans.common import entry_point
 from intervallake.schemas import READING_KEY
 from intervallake.sources import source_table
@@ -103,3 +104,20 @@ def response_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.col("first.intensity_forecast").alias("first_forecast"),
                 F.col("last.intensity_actual").alias("last_actual"),
                 F.col("last.intensity_forecast").alias("last_forecast")))
+
+
+@entry_point
+def revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how far the values that a load keeps are from those the service gave last."""
+    value = {side: F.coalesce(f"{side}_actual", f"{side}_forecast") for side in ("first", "last")}
+    keys = response_revisions(spark, source_dir).select(
+        F.to_date("from_ts").alias("date"), "first_actual", "last_actual",
+        F.when(value["last"].isNotNull(), value["first"]).alias("kept"),
+        F.when(value["first"].isNotNull(), value["last"]).alias("latest"))
+    difference = F.abs(F.col("latest") - F.col("kept"))
+    return keys.groupBy("date").agg(
+        F.count(F.lit(1)).alias("revised_keys"), F.count("kept").alias("compared_keys"),
+        F.count(F.when(F.col("kept") != F.col("latest"), 1)).alias("changed_keys"),
+        stable(F.avg("kept")).alias("mean_kept"), stable(F.avg("latest")).alias("mean_last"),
+        stable(F.avg(difference)).alias("mean_abs_difference"), F.max(difference).alias("max_abs_difference"),
+        F.count(F.when(F.col("first_actual").isNull() & F.col("last_actual").isNotNull(), 1)).alias("lost_actuals"))

@@ -48,7 +48,8 @@ def refine_detail(bronze: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
     Keys are (series_id, from_ts, to_ts) with NULL equal to NULL, so an
     interval stored twice by an undeduplicated first write appears once.
     """
-    first = keep_first(bronze, READING_KEY, ["ingestion_ts", "seq"])
+    first = keep_first(bronze, READING_KEY, ["ingestion_ts", "seq"],
+                       ties=["intensity_actual", "intensity_forecast"])
     return enrich(first, now).select(*DETAIL_COLUMNS)
 
 

@@ -348,3 +348,45 @@ def forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
         stable(F.avg(F.abs("d"))).alias("mean_abs_error"),
         F.max(F.abs("d")).alias("max_abs_error"),
     )
+
+
+@entry_point
+def region_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error per region and UTC hour; ``miss_rank`` 1 is the region's worst hour.
+
+    Only rows with two finite measures count.  The rank runs over at most 24 rows a region.
+    """
+    def finite(name: str):
+        return F.when(F.abs(F.col(name)) < float("inf"), F.col(name))
+
+    error = (finite("intensity_actual") - finite("intensity_forecast")).alias("d")
+    pairs = detail_of(spark, source_dir).select("region_id", "hour", error).where("hour is not null and d is not null")
+    rolled = pairs.groupBy("region_id", "hour").agg(
+        F.count(F.lit(1)).alias("pairs"), stable(F.avg("d")).alias("mean_error"),
+        stable(F.avg(F.abs("d"))).alias("mean_abs_error"), F.max(F.abs("d")).alias("max_abs_error"))
+    worst = Window.partitionBy("region_id").orderBy(F.desc("mean_abs_error"))
+    return rolled.withColumn("miss_rank", F.rank().over(worst).cast("bigint"))
+
+
+@entry_point
+def greenest_slots(spark: SparkSession, source_dir: str, intervals: int = 6) -> DataFrame:
+    """Per series and day, the run of ``intervals`` half-hours with the lowest mean intensity.
+
+    It belongs to the day on which it starts and never spans a gap; of equal
+    means the earliest wins.  Starts are unique within a series and at least
+    one time of the half-hour grid apart, so a window holds no more than the time span allows.
+    """
+    step = STEP_MINUTES * 60 * 1_000_000
+    start = F.unix_micros("from_ts")
+    rows = detail_of(spark, source_dir).where(
+        F.col("intensity_value").isNotNull() & (F.unix_micros("to_ts") - start == step)).select(
+        "series_id", "date", "from_ts", "to_ts", "intensity_value", F.pmod(start, F.lit(step)).alias("phase"))
+    series = Window.partitionBy("series_id", "phase").orderBy("from_ts")
+    slots = rows.select(
+        "series_id", "date", F.col("from_ts").alias("slot_start"),
+        F.lead("to_ts", intervals - 1).over(series).alias("slot_end"),
+        stable(F.avg("intensity_value").over(series.rowsBetween(0, intervals - 1))).alias("slot_mean"),
+    ).where(F.unix_micros("slot_end") - F.unix_micros("slot_start") == intervals * step)
+    best = slots.groupBy("series_id", "date").agg(
+        F.min(F.struct("slot_mean", "slot_start", "slot_end")).alias("best"))
+    return best.select("series_id", "date", "best.slot_start", "best.slot_end", "best.slot_mean")

@@ -34,7 +34,7 @@ def test_views_stay_in_the_jvm(spark, src, name):
 
 def test_dedupe_combines_before_the_shuffle(spark, src):
     plan = _plan(views.series_daily_rollup(spark, src))
-    assert "partial_min" in plan
+    assert plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning(series_id", plan.index("Window "))) > 0
 
 
 def test_scan_reads_only_needed_columns(spark, src):
