@@ -271,19 +271,21 @@ def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     sized = members.withColumn("class", F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
                                if percent < 100 else F.col("n_shingles").cast("int"))
     blocks = F.struct("class", F.ceil(total / SHINGLES_AT_ONCE).cast("int").alias("blocks"), total.alias("total"))
-    sizes = (sized.groupBy("component", "class").agg(blocks.alias("c")).groupBy("component")
-             .agg(F.collect_list("c").alias("classes"), F.sum("c.total").alias("total")))
+    # Few groups need cutting, one for every SHINGLES_AT_ONCE at most, so the others' members stay put.
+    large = _written(sized.groupBy("component", "class").agg(blocks.alias("c")).groupBy("component")
+                     .agg(F.collect_list("c").alias("classes"), F.sum("c.total").alias("total"))
+                     .where(F.col("total") > SHINGLES_AT_ONCE).drop("total"), "large-groups")
     near = F.filter("classes", lambda c: F.abs(c["class"] - F.col("class")) <= 1)
     own = F.struct(F.col("class"), F.pmod(F.xxhash64("set_key"), F.filter(
         "classes", lambda c: c["class"] == F.col("class"))[0]["blocks"]).cast("int").alias("block"))
     others = F.flatten(F.transform(near, lambda c: F.transform(
         F.sequence(F.lit(0), c["blocks"] - 1), lambda b: F.struct(c["class"].alias("class"), b.alias("block")))))
     one = F.struct(F.lit(-1).alias("class"), F.lit(0).alias("block"))
-    pairs = F.when(F.col("total") <= SHINGLES_AT_ONCE, F.array(F.struct(
+    pairs = F.when(F.col("classes").isNull(), F.array(F.struct(
         F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("task"), one.alias("i"), one.alias("j")))
     ).otherwise(F.transform(others, lambda other: F.struct(
         F.col("component").alias("task"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
-    dealt = (sized.join(sizes, "component").select("set_key", "id", "component", pairs.alias("pairs"))
+    dealt = (sized.join(large, "component", "left").select("set_key", "id", "component", pairs.alias("pairs"))
              .join(docs, "id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
