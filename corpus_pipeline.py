@@ -25,10 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.where("doc_id = component_id or component_id is null").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Ids may be missing, which counts as largest, or repeat.  Rows are told apart by all their
+    columns; of rows that are equal in all of them, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"))
+    marked = docs.withColumn("row_key", row)
+    groups = near_duplicates.near_duplicates(marked, id_col="row_key")
+    path = stage_dir(spark, "first-of-groups")
+    groups.where("row_key = component_id").groupBy("row_key").agg(F.count("*").alias("copies")).write.parquet(path)
+    first = marked.join(spark.read.parquet(path), "row_key")
+    repeated = first.where("copies > 1").dropDuplicates(["row_key"])
+    return first.where("copies = 1").union(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from intervallake.llm import near_duplicates, repeated_text, vector_links
 from intervallake.llm.suffix_order import suffix_array
 
@@ -57,6 +58,14 @@ def test_near_duplicates_are_exact(docs, monkeypatch, at_once):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (7, b), (7, b), (7, b), (3, c), (2, c + " more"), (None, c), (7, d), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (7, b), (2, c + " more"), (7, d), (None, None), (8, "")])
+
+
 @pytest.mark.parametrize("at_once", [8_000, 3])
 def test_repeated_strings_are_cut_to_the_byte(docs, monkeypatch, at_once):
     monkeypatch.setattr(repeated_text, "RUNS_AT_ONCE", at_once)
