@@ -5,8 +5,9 @@ the axis that the rotated vector lies closest to.  Several hashes make a bucket
 tables of buckets an index.  Vectors also probe the buckets in which one hash takes its second
 choice.
 
-Vectors that meet in a bucket are tied if their cosine reaches the bound.  In a crowded bucket
-all meet the same few members, which is enough to connect a group of any size with few ties.
+Vectors that meet in a bucket are tied if their cosine reaches the bound.  Those in a crowded
+bucket are compared in blocks, which return only as many ties as connect them.
+
 The members of each connected group are then compared exactly, in blocks that return only a
 number of links per vector, so no group is ever written out as pairs.
 """
@@ -18,15 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage_dir
 from .components import components
 
 TABLES = 12
-#: A bucket with this many vectors is crowded; there, all meet only the first ``MET`` of them.
-CROWDED, MET = 32, 2
+#: A bucket with this many vectors is crowded, and compared in blocks instead of by a join.
+CROWDED = 32
 #: Signs kept of each vector, by which most unlike pairs are told apart without the vectors.
 SIGNS = 64
 #: Vector components of one block; two blocks are compared in one task.
@@ -115,6 +116,29 @@ def linked_copies(one: np.ndarray, other: np.ndarray, copies: np.ndarray, least:
     return out, back
 
 
+def connecting_ties(unit: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]],
+                    least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ties that connect all of ``unit`` which links connect, fewer than there are vectors.
+
+    ``pairs`` holds the positions to compare: all of the first with all of the second.
+    """
+    group = np.arange(len(unit))
+    a, b = [], []
+    for one, other in pairs:
+        for start in range(0, len(one), ROWS_AT_ONCE):
+            rows = one[start:start + ROWS_AT_ONCE]
+            near = unit[rows] @ unit[other].T >= least
+            apart = (near & (group[rows][:, None] != group[other])).any(axis=1)
+            for row, close in zip(rows[apart], near[apart]):
+                met = other[close]
+                groups, first = np.unique(group[met], return_index=True)
+                new = groups != group[row]
+                a += [row] * int(new.sum())
+                b += met[first[new]].tolist()
+                group[np.isin(group, groups)] = group[row]
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
 def linked_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",
                    vector_col: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: id, ``n_links``, ``component_id`` and ``kept``.
@@ -177,24 +201,48 @@ def _ties(distinct: DataFrame, least: float) -> DataFrame:
     kind = distinct.schema["id"].dataType.simpleString()
     filed = _written(distinct.select("id", "vector").mapInArrow(
         file, f"id {kind}, dims int, bucket bigint, probe boolean, signs bigint"), "buckets")
-    bucket = Window.partitionBy("dims", "bucket")
-    first = (filed.where("not probe")
-             .withColumn("place", F.row_number().over(bucket.orderBy(F.xxhash64("id"), "id")))
-             .where(F.col("place") <= CROWDED).withColumn("present", F.count("*").over(bucket))
-             .where((F.col("present") < CROWDED) | (F.col("place") <= MET)))
+    own = filed.where("not probe")
+    crowded = _written(own.groupBy("dims", "bucket").count().where(F.col("count") >= CROWDED)
+                       .select("dims", "bucket"), "crowded")
     alike = F.bit_count(F.col("signs").bitwiseXOR(F.col("met_signs"))) <= most_differing(least)
-    met = (filed.join(first.select("dims", "bucket", F.col("id").alias("met"), F.col("signs").alias("met_signs")),
-                      ["dims", "bucket"]).where((F.col("id") != F.col("met")) & alike))
+    met = (filed.join(crowded, ["dims", "bucket"], "left_anti")
+           .join(own.select("dims", "bucket", F.col("id").alias("met"), F.col("signs").alias("met_signs")),
+                 ["dims", "bucket"]).where((F.col("id") != F.col("met")) & alike))
     pairs = met.select(F.least("id", "met").alias("a"), F.greatest("id", "met").alias("b")).distinct()
     sides = [distinct.select(F.col("id").alias(s), F.col("vector").alias(f"v{s}"), F.col("norm").alias(f"n{s}"))
              for s in "ab"]
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
+    ties = (pairs.join(sides[0], "a").join(sides[1], "b")
             .where(dot / (F.col("na") * F.col("nb")) >= least).select("a", "b"))
+    members = filed.join(crowded, ["dims", "bucket"]).select(
+        "id", F.xxhash64("dims", "bucket").alias("component"), "probe")
+    return ties.union(_ties_inside(_written(members.join(distinct.select("id", "vector"), "id"), "crowds"), least))
 
 
-def _links_inside(members: DataFrame, least: float) -> DataFrame:
-    """(id, links) parts of the number of links of ``members`` (id, component, copies, vector).
+def _ties_inside(members: DataFrame, least: float) -> DataFrame:
+    """Ties (a, b) that connect the ``members`` (id, component, probe, vector) of each crowded bucket.
+
+    Those that only probe a bucket meet its own members, not each other.
+    """
+
+    def tie(table: pa.Table) -> pa.Table:
+        ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        table, groups = _grouped(table)
+        probe = table.column("probe").to_numpy()
+        for start, unit, one, other in groups:
+            mine, theirs = (side[~probe[start + side]] for side in (one, other))
+            pairs = [(mine, other), (one[probe[start + one]], theirs)]
+            for end, found in zip(ends, connecting_ties(unit, pairs, least)):
+                end.append(start + found)
+        a, b = (table.column("id").take(pa.array(np.concatenate(end))) for end in ends)
+        return pa.table({"a": a, "b": b})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return _dealt(members, "probe").groupBy("task", "i", "j").applyInArrow(tie, f"a {kind}, b {kind}")
+
+
+def _dealt(members: DataFrame, column: str) -> DataFrame:
+    """``members`` (id, component, vector and ``column``) by the tasks (task, i, j) that compare them.
 
     Small groups share a task.  Large ones are cut into blocks, and each two blocks meet once.
     """
@@ -206,32 +254,52 @@ def _links_inside(members: DataFrame, least: float) -> DataFrame:
     whole = F.array(F.struct(F.pmod(group, F.lit(tasks)).alias("task"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     cut = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         group.alias("task"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    dealt = members.join(sizes, "component").select(
-        "id", group.alias("group"), "copies", "vector", own.alias("block"),
+    return members.join(sizes, "component").select(
+        "id", group.alias("group"), column, "vector", own.alias("block"),
         F.inline(F.when(F.col("blocks") == 1, whole).otherwise(cut)))
 
-    def count(table: pa.Table) -> pa.Table:
-        table = table.sort_by("group").combine_chunks()
-        groups, block, copies = (table.column(c).to_numpy() for c in ("group", "block", "copies"))
-        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        lists = table.column("vector").combine_chunks()
-        offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-        links = np.zeros(len(table))
-        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+
+def _grouped(table: pa.Table) -> tuple[pa.Table, Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]:
+    """A task's rows by group, and of each group its first row, unit vectors and the two sides to compare.
+
+    Sides are positions in the group; both are all of it unless two different blocks meet.
+    """
+    table = table.sort_by("group").combine_chunks()
+    groups, block = (table.column(c).to_numpy() for c in ("group", "block"))
+    i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+    lists = table.column("vector").combine_chunks()
+    offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+
+    def each() -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         for start, end in zip(starts, np.r_[starts[1:], len(table)]):
             unit = flat[offsets[start]:offsets[end]].reshape(end - start, -1)
             unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            if i == j:
-                links[start:end], _ = linked_copies(unit, unit, copies[start:end], least, True)
+            sides = [np.arange(end - start) if i == j else np.flatnonzero(block[start:end] == side)
+                     for side in (i, j)]
+            yield start, unit, *sides
+
+    return table, each()
+
+
+def _links_inside(members: DataFrame, least: float) -> DataFrame:
+    """(id, links) parts of the number of links of ``members`` (id, component, copies, vector)."""
+
+    def count(table: pa.Table) -> pa.Table:
+        table, groups = _grouped(table)
+        copies, links = table.column("copies").to_numpy(), np.zeros(len(table))
+        same = table.column("i")[0] == table.column("j")[0]
+        for start, unit, one, other in groups:
+            if same:
+                links[start + one], _ = linked_copies(unit, unit, copies[start + one], least, True)
             else:
-                sides = [np.flatnonzero(block[start:end] == side) for side in (i, j)]
-                both = np.concatenate(sides)
-                found = linked_copies(unit[sides[0]], unit[sides[1]], copies[start + both], least, False)
+                both = np.concatenate([one, other])
+                found = linked_copies(unit[one], unit[other], copies[start + both], least, False)
                 links[start + both] = np.concatenate(found)
         return pa.table({"id": table.column("id"), "links": links})
 
     kind = members.schema["id"].dataType.simpleString()
-    return dealt.groupBy("task", "i", "j").applyInArrow(count, f"id {kind}, links double")
+    return _dealt(members, "copies").groupBy("task", "i", "j").applyInArrow(count, f"id {kind}, links double")
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:

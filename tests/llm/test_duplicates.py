@@ -110,6 +110,20 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, crowded, at_once):
     assert all(got[i] <= n for i, n in enumerate(linked.sum(axis=1)))
 
 
+@pytest.mark.parametrize("at_once", [1 << 21, 4_000])
+def test_close_pairs_inside_one_broad_cluster(spark, monkeypatch, at_once):
+    monkeypatch.setattr(vector_links, "NUMBERS_AT_ONCE", at_once)
+    random = np.random.default_rng(8)
+    one = random.normal(size=16) * 2 + random.normal(size=(400, 16)) * 0.9
+    vectors = np.concatenate([one, one + random.normal(size=one.shape) * 0.2])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    rows = vector_links.linked_vectors(spark.createDataFrame(
+        list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), 0.98).collect()
+    assert sum(r.n_links for r in rows) >= 0.95 * linked.sum() > 500
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_links.linked_vectors(none).count() == 0
