@@ -1,9 +1,10 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark and mapped into workers.
 
-Every word and the end of a text is predicted from the word before it.  Counts are gathered by
-predicted word, which gives its occurrences, the words it follows and its bigrams at once.  Tables
-are sorted arrays of 64-bit hashes with their numbers, one file per shard in the checkpoint folder;
-workers map the files into memory, so they hold only the pages they use.
+Every word and the end of a text is predicted from the word before it.  Equal bigrams are counted
+before they are sent, and gathered by the hash of both words, so a frequent word is spread over all
+shards; what each shard knows of a word is added up in a second step.  Tables are sorted arrays of
+64-bit hashes with their numbers, one file per shard in the checkpoint folder; workers map the files
+into memory, so they hold only the pages they use.
 
 Bigrams seen once are dropped, as is usual for models of large corpora; what they would have had
 goes to the lower order, so the probabilities after each word still sum to 1.
@@ -24,10 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage_dir
-from .hashing import batched, mix, shard_count, shard_of, unpacked, word_hashes
+from .hashing import batched, by_shard, mix, shard_count, shard_of, unpacked, word_hashes
 
 #: Hashes that stand for the end of a text and for what comes before its first word.
 END, START = np.uint64(1), np.uint64(2)
+#: Distinct bigrams of single lists of texts that are held, and merged, before they are sent.
+BIGRAMS_AT_ONCE = 2_000_000
+#: What is known of a word: its occurrences, the different words before it, and the different
+#: words after it that follow it once, twice and more often.
+FACTS = ("times", "follows", "once", "twice", "often")
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,6 +50,18 @@ def bigram_key(before: np.ndarray, current: np.ndarray) -> np.ndarray:
     return mix(mix(before + np.uint64(0x5851F42D4C957F2D)) ^ current)
 
 
+def counted(before: np.ndarray, word: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each different bigram once: its words and how often it occurs in all."""
+    _, first, back = np.unique(bigram_key(before, word), return_index=True, return_inverse=True)
+    return before[first], word[first], np.bincount(back, weights=times).astype(np.uint32)
+
+
+def summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each different key once, with the sums of its numbers."""
+    distinct, back = np.unique(keys, return_inverse=True)
+    return distinct, [np.bincount(back, weights=c, minlength=len(distinct)).astype(np.int64) for c in columns]
+
+
 def discounts(times: list[int]) -> list[float]:
     """What to take off counts of 1, 2 and more, from how many items occur 1 to 4 times."""
     n1, n2, n3, n4 = (max(t, 1) for t in times)
@@ -122,127 +140,114 @@ class HashTable:
 
 @dataclass
 class BigramModel:
-    """Tables of words (count, words it follows), bigrams (discounted count) and contexts (their sum)."""
+    """Tables of words (``FACTS``) and bigrams (count)."""
 
     words: HashTable
     bigrams: HashTable
-    contexts: HashTable
     texts: int
     tokens: int
     vocabulary: int
     bigram_kinds: int
     word_discounts: list[float]
+    bigram_discounts: list[float]
     spared: float  # what the discounts leave to unknown words
 
+    def chances(self, before: np.ndarray, current: np.ndarray) -> np.ndarray:
+        """The probability of each current word after the one before it."""
+        follows = self.words.get(current)[1].astype(np.float64)
+        even = self.spared / (self.vocabulary + 1)
+        lower = np.maximum(discounted(follows, self.word_discounts), 0) / max(self.bigram_kinds, 1) + even
+        context = self.words.get(before).astype(np.float64)
+        seen = np.where(before == START, self.texts, context[0])
+        known = np.maximum(seen, 1)
+        bigram = discounted(self.bigrams.get(bigram_key(before, current))[0], self.bigram_discounts)
+        # Bigrams seen once are not stored, so all of their counts goes to the lower order.
+        rest = np.where(seen > 0, np.array([1, *self.bigram_discounts[1:]]) @ context[2:] / known, 1)
+        return bigram / known + rest * lower
+
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, add-half unigram score and model score (log10)."""
         current, before, counts = tokens(texts)
-        count, follows = self.words.get(current).astype(np.float64)
+        count = self.words.get(current)[0].astype(np.float64)
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
-        even = self.spared / (self.vocabulary + 1)
-        lower = np.maximum(discounted(follows, self.word_discounts), 0) / max(self.bigram_kinds, 1) + even
-        seen = np.where(before == START, self.texts, self.words.get(before)[0]).astype(np.float64)
-        known = np.maximum(seen, 1)
-        bigram = self.bigrams.get(bigram_key(before, current))[0]
-        rest = 1 - np.minimum(self.contexts.get(before)[0] / known, 1)
-        score = np.log10(np.maximum(bigram / known + rest * lower, 1e-30))
+        score = np.log10(np.maximum(self.chances(before, current), 1e-30))
         firsts = np.cumsum(counts) - counts
         return (counts, np.add.reduceat((count > 0).astype(np.int64), firsts),
                 np.add.reduceat(base, firsts), np.add.reduceat(score, firsts))
 
 
-def _cells(shard: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    bounds = np.searchsorted(shard, np.arange(shards + 1))
-    for s in np.flatnonzero(np.diff(bounds)).tolist():
-        yield s, [c[bounds[s]:bounds[s + 1]] for c in columns]
-
-
 def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
     """Count all texts of ``docs``; null texts are empty and consist of their end alone."""
     spark, shards = docs.sparkSession, shard_count(docs, text_col)
     folder = stage_dir(spark, "language-model")
 
+    def sent(waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        before, word, times = counted(*map(np.concatenate, zip(*waiting)))
+        rows = [(s, *cells[1:]) for s, cells in by_shard(bigram_key(before, word), shards, before, word, times)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+            names=["shard", "before", "word", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
             for part in batched(x.as_py() for x in batch.column(0)):
-                current, before, _ = tokens(part)
-                shard = shard_of(current, shards).astype(np.int64)
-                order = np.lexsort((current, shard))
-                rows = []
-                for s, (words, previous) in _cells(shard[order], shards, current[order], before[order]):
-                    distinct, times = np.unique(words, return_counts=True)
-                    rows.append((s, distinct.tobytes(), times.astype(np.uint32).tobytes(), previous.tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                    names=["shard", "word", "times", "before"])
+                word, before, _ = tokens(part)
+                waiting.append(counted(before, word, np.ones(len(word))))
+                if sum(len(w[0]) for w in waiting) >= BIGRAMS_AT_ONCE:
+                    yield sent(waiting)
+                    waiting = []
+        if waiting:
+            yield sent(waiting)
 
     def gather(table: pa.Table) -> pa.Table:
-        """Store a shard's words; pass on its bigrams, and how many occur 1 to 4 times."""
-        word = np.repeat(unpacked(table, "word", np.uint64), unpacked(table, "times", np.uint32))
-        before = unpacked(table, "before", np.uint64)
-        order = np.lexsort((before, word))
-        word, before = word[order], before[order]
-        new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])])
-        times = np.diff(np.r_[new, len(word)])
-        words, first, follows = np.unique(word[new], return_index=True, return_counts=True)
-        counts = np.add.reduceat(times, first)
-        name = store(f"{folder}/words", words, counts, follows)
-        often = times > 1
-        few = [[int((x == n).sum()) for n in range(1, 5)] for x in (times, follows)]
+        """Store a shard's bigrams; pass on how many occur 1 to 4 times, and its share of each word's facts."""
+        before, word, times = counted(unpacked(table, "before", np.uint64), unpacked(table, "word", np.uint64),
+                                      unpacked(table, "times", np.uint32))
+        kept = times > 1
+        name = store(f"{folder}/bigrams", bigram_key(before, word)[kept], times[kept])
+        none = np.zeros(len(times))
+        keys, facts = summed(np.r_[word, before], [
+            np.r_[times, none], np.r_[none + 1, none], *(np.r_[none, x] for x in (times == 1, times == 2, times > 2))])
+        rows = [{"shard": s} | dict(zip(("key", *FACTS), cells))
+                for s, cells in by_shard(keys, shards, *(f.astype(np.uint32) for f in facts))]
+        rows.append({"shard": table.column("shard")[0].as_py(), "name": name, "rows": int(kept.sum()),
+                     "kinds": len(times), "few": [int((times == n).sum()) for n in range(1, 5)]})
+        return pa.Table.from_pylist(rows, pa.schema([
+            ("shard", pa.int64()), *((c, pa.binary()) for c in ("key", *FACTS)), ("name", pa.string()),
+            ("rows", pa.int64()), ("kinds", pa.int64()), ("few", pa.list_(pa.int64()))]))
+
+    def add(table: pa.Table) -> pa.Table:
+        """Store all facts of a shard's words, and count the words that follow 1 to 4 others."""
+        keys, facts = summed(unpacked(table, "key", np.uint64), [unpacked(table, c, np.uint32) for c in FACTS])
+        times, follows = facts[:2]
         return pa.table({
-            "shard": [table.column("shard")[0].as_py()], "name": [name], "rows": [len(words)],
-            "tokens": [len(word)], "kinds": [len(new)], "few": [few[0] + few[1]],
-            "one": [int((follows >= 3).sum())],
-            "before": [before[new][often].tobytes()], "word": [word[new][often].tobytes()],
-            "times": [times[often].astype(np.uint32).tobytes()]})
-
-    stored = f"{folder}/gathered"
-    (docs.select(text_col).mapInArrow(count, "shard int, word binary, times binary, before binary")
-     .groupBy("shard").applyInArrow(gather, """shard bigint, name string, rows bigint, tokens bigint, kinds bigint,
-        few array<bigint>, one bigint, before binary, word binary, times binary""").write.parquet(stored))
+            "shard": [table.column("shard")[0].as_py()], "name": [store(f"{folder}/words", keys, *facts)],
+            "rows": [len(keys)], "tokens": [int(times.sum())], "words": [int((times > 0).sum())],
+            "few": [[int((follows == n).sum()) for n in range(1, 5)]], "more": [int((follows > 2).sum())]})
+
+    stored, cells = f"{folder}/gathered", ", ".join(f"{c} binary" for c in ("key", *FACTS))
+    (docs.select(text_col).mapInArrow(count, "shard int, before binary, word binary, times binary")
+     .groupBy("shard").applyInArrow(gather, f"shard bigint, {cells}, name string, rows bigint, kinds bigint, few array<bigint>")
+     .write.parquet(stored))
     gathered = spark.read.parquet(stored)
-    facts = gathered.select("shard", "name", "rows", "tokens", "kinds", "few", "one").collect()
-    few = [sum(r["few"][i] for r in facts) for i in range(8)]
-    bigram_off, word_off = discounts(few[:4]), discounts(few[4:])
-
-    def table(key_of, per_key: bool):
-        """Deal the kept bigrams by a key, and store the discounted counts (summed) of each."""
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    before, word = (np.frombuffer(row[c], np.uint64) for c in ("before", "word"))
-                    value = discounted(np.frombuffer(row["times"], np.uint32), bigram_off)
-                    keys, back = np.unique(key_of(before, word), return_inverse=True)
-                    value = np.bincount(back, weights=value, minlength=len(keys)).astype(np.float32)
-                    shard = shard_of(keys, shards).astype(np.int64)
-                    order = np.argsort(shard, kind="stable")
-                    rows = [(s, k.tobytes(), v.tobytes())
-                            for s, (k, v) in _cells(shard[order], shards, keys[order], value[order])]
-                    if rows:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                            names=["shard", "key", "value"])
-
-        def keep(cells: pa.Table) -> pa.Table:
-            keys, back = np.unique(unpacked(cells, "key", np.uint64), return_inverse=True)
-            value = np.bincount(back, weights=unpacked(cells, "value", np.float32))
-            name = store(f"{folder}/{'contexts' if per_key else 'bigrams'}", keys, value)
-            return pa.table({"shard": [cells.column("shard")[0].as_py()], "name": [name], "rows": [len(keys)]})
-
-        rows = (gathered.select("before", "word", "times").mapInArrow(deal, "shard int, key binary, value binary")
-                .groupBy("shard").applyInArrow(keep, "shard bigint, name string, rows bigint").collect())
-        return HashTable(f"{folder}/{'contexts' if per_key else 'bigrams'}",
-                         {r["shard"]: (r["name"], r["rows"]) for r in rows}, shards, 1)
-
-    kinds = sum(r["kinds"] for r in facts)
-    vocabulary = sum(r["rows"] for r in facts)
-    taken = few[4] * word_off[0] + few[5] * word_off[1] + sum(r["one"] for r in facts) * word_off[2]
+    bigrams = gathered.where("name is not null").select("shard", "name", "rows", "kinds", "few").collect()
+    words = (gathered.where("name is null").select("shard", "key", *FACTS).groupBy("shard").applyInArrow(
+        add, "shard bigint, name string, rows bigint, tokens bigint, words bigint, few array<bigint>, more bigint")
+        .collect())
+    bigram_few, word_few = ([sum(r["few"][i] for r in rows) for i in range(4)] for rows in (bigrams, words))
+    word_off = discounts(word_few)
+    kinds = sum(r["kinds"] for r in bigrams)
+    taken = word_few[0] * word_off[0] + word_few[1] * word_off[1] + sum(r["more"] for r in words) * word_off[2]
+
+    def table(name: str, rows: list, columns: int) -> HashTable:
+        return HashTable(f"{folder}/{name}", {r["shard"]: (r["name"], r["rows"]) for r in rows if r["rows"]},
+                         shards, columns)
+
     return BigramModel(
-        HashTable(f"{folder}/words", {r["shard"]: (r["name"], r["rows"]) for r in facts}, shards, 2),
-        table(bigram_key, False), table(lambda before, word: before, True),
-        docs.count(), sum(r["tokens"] for r in facts), vocabulary, kinds, word_off,
-        taken / kinds if kinds else 1.0)
+        table("words", words, len(FACTS)), table("bigrams", bigrams, 1), docs.count(),
+        sum(r["tokens"] for r in words), sum(r["words"] for r in words), kinds, word_off,
+        discounts(bigram_few), taken / kinds if kinds else 1.0)
 
 
 def text_scores(docs: DataFrame, model: BigramModel, id_col: str = "doc_id",
