@@ -6,8 +6,8 @@ shards; what each shard knows of a word is added up in a second step.  Tables ar
 64-bit hashes with their numbers, one file per shard in the checkpoint folder; workers map the files
 into memory, so they hold only the pages they use.
 
-Bigrams seen once are dropped, as is usual for models of large corpora; what they would have had
-goes to the lower order, so the probabilities after each word still sum to 1.
+All bigrams are kept, also those seen once.  What the discounts take from the bigrams after a word
+goes to the lower order, so the probabilities after each word sum to 1.
 """
 
 from __future__ import annotations
@@ -161,8 +161,7 @@ class BigramModel:
         seen = np.where(before == START, self.texts, context[0])
         known = np.maximum(seen, 1)
         bigram = discounted(self.bigrams.get(bigram_key(before, current))[0], self.bigram_discounts)
-        # Bigrams seen once are not stored, so all of their counts goes to the lower order.
-        rest = np.where(seen > 0, np.array([1, *self.bigram_discounts[1:]]) @ context[2:] / known, 1)
+        rest = np.where(seen > 0, np.array(self.bigram_discounts) @ context[2:] / known, 1)
         return bigram / known + rest * lower
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -204,18 +203,17 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
         """Store a shard's bigrams; pass on how many occur 1 to 4 times, and its share of each word's facts."""
         before, word, times = counted(unpacked(table, "before", np.uint64), unpacked(table, "word", np.uint64),
                                       unpacked(table, "times", np.uint32))
-        kept = times > 1
-        name = store(f"{folder}/bigrams", bigram_key(before, word)[kept], times[kept])
+        name = store(f"{folder}/bigrams", bigram_key(before, word), times)
         none = np.zeros(len(times))
         keys, facts = summed(np.r_[word, before], [
             np.r_[times, none], np.r_[none + 1, none], *(np.r_[none, x] for x in (times == 1, times == 2, times > 2))])
         rows = [{"shard": s} | dict(zip(("key", *FACTS), cells))
                 for s, cells in by_shard(keys, shards, *(f.astype(np.uint32) for f in facts))]
-        rows.append({"shard": table.column("shard")[0].as_py(), "name": name, "rows": int(kept.sum()),
-                     "kinds": len(times), "few": [int((times == n).sum()) for n in range(1, 5)]})
+        rows.append({"shard": table.column("shard")[0].as_py(), "name": name, "rows": len(times),
+                     "few": [int((times == n).sum()) for n in range(1, 5)]})
         return pa.Table.from_pylist(rows, pa.schema([
             ("shard", pa.int64()), *((c, pa.binary()) for c in ("key", *FACTS)), ("name", pa.string()),
-            ("rows", pa.int64()), ("kinds", pa.int64()), ("few", pa.list_(pa.int64()))]))
+            ("rows", pa.int64()), ("few", pa.list_(pa.int64()))]))
 
     def add(table: pa.Table) -> pa.Table:
         """Store all facts of a shard's words, and count the words that follow 1 to 4 others."""
@@ -228,16 +226,16 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
 
     stored, cells = f"{folder}/gathered", ", ".join(f"{c} binary" for c in ("key", *FACTS))
     (docs.select(text_col).mapInArrow(count, "shard int, before binary, word binary, times binary")
-     .groupBy("shard").applyInArrow(gather, f"shard bigint, {cells}, name string, rows bigint, kinds bigint, few array<bigint>")
+     .groupBy("shard").applyInArrow(gather, f"shard bigint, {cells}, name string, rows bigint, few array<bigint>")
      .write.parquet(stored))
     gathered = spark.read.parquet(stored)
-    bigrams = gathered.where("name is not null").select("shard", "name", "rows", "kinds", "few").collect()
+    bigrams = gathered.where("name is not null").select("shard", "name", "rows", "few").collect()
     words = (gathered.where("name is null").select("shard", "key", *FACTS).groupBy("shard").applyInArrow(
         add, "shard bigint, name string, rows bigint, tokens bigint, words bigint, few array<bigint>, more bigint")
         .collect())
     bigram_few, word_few = ([sum(r["few"][i] for r in rows) for i in range(4)] for rows in (bigrams, words))
     word_off = discounts(word_few)
-    kinds = sum(r["kinds"] for r in bigrams)
+    kinds = sum(r["rows"] for r in bigrams)
     taken = word_few[0] * word_off[0] + word_few[1] * word_off[1] + sum(r["more"] for r in words) * word_off[2]
 
     def table(name: str, rows: list, columns: int) -> HashTable:
