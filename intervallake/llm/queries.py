@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    decontamination, language_model, near_duplicates, packing, repeated_text, secrets,
-    token_counts, toxicity, vector_links,
+    decontamination, exact_copies, language_model, near_duplicates, packing, periodic_runs,
+    repeated_text, secrets, token_counts, toxicity, vector_links,
 )
 
 
@@ -95,3 +95,24 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.text_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and the one of each to keep."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
+
+
+def looped_stretches(docs: DataFrame) -> DataFrame:
+    """Per document: its longest periodic run, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"))
+    # Of the longest runs the first, then the one with the shortest period.
+    top = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(
+        r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.back")).alias("start"),
+        F.col("top.length").alias("length"), (-F.col("top.short")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.short")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
