@@ -5,14 +5,17 @@ Tokenizer files are found in the folder that the environment variable TOKENIZER_
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
     decontamination, exact_copies, language_model, near_duplicates, packing, periodic_runs,
-    repeated_text, secrets, token_counts, toxicity, vector_links,
+    prefix_tree, repeated_text, secrets, token_counts, toxicity, vector_links,
 )
 
 
@@ -116,3 +119,37 @@ def looped_stretches(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("top.length") / -F.col("top.short")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def listed_digests(ends: DataFrame) -> DataFrame:
+    """SHA-256 of all ids that end at each node, joined by commas; lists are read one after the other."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, state = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for at, ids in zip(batch.column("node").to_pylist(), batch.column("ended").to_pylist()):
+                if at != node:
+                    done.append((node, state.hexdigest()))
+                    node, state = at, hashlib.sha256()
+                else:
+                    state.update(b",")
+                state.update(",".join(map(str, ids)).encode())
+            yield found(done)
+        yield found([(node, state.hexdigest())])
+
+    def found(rows: list[tuple[bytes | None, str]]) -> pa.RecordBatch:
+        rows = [r for r in rows if r[0] is not None]
+        return pa.RecordBatch.from_arrays([pa.array([n for n, _ in rows], pa.binary()), pa.array([d for _, d in rows], pa.string())],
+                                          names=["node", "digest"])
+
+    return (ends.repartition("node").sortWithinPartitions("node", "first").select("node", "ended")
+            .mapInArrow(digest, "node binary, digest string"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every sequence of turns that conversations begin with, and what storing it once would save."""
+    nodes, ends = prefix_tree.prefix_tree(turns, conversations)
+    return nodes.join(listed_digests(ends), "node", "left").select(
+        F.col("least").alias("conv_id"), "depth", F.col("parent_least").alias("parent_conv_id"), "n_convs",
+        "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
