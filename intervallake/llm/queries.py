@@ -41,9 +41,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model fitted on labelled documents outside the fold that is held out."""
-    labelled = (labels.where(toxicity.fold("doc_id") != 0).select("doc_id", "toxic")
-                .join(docs.select("doc_id", "text"), "doc_id"))
-    return toxicity.fit_on(labelled)
+    return toxicity.fit_on(docs, labels.where(toxicity.fold("doc_id") != 0))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

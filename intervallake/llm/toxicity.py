@@ -119,16 +119,22 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return model
 
 
-def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-           most: int = 12_000) -> ToxicityModel:
-    """Fit on at most ``most`` labelled rows, those with the smallest hash of their text.
+def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+           label_col: str = "toxic", most: int = 12_000, most_chars: int = 100_000_000) -> ToxicityModel:
+    """Fit on at most ``most`` labelled texts of at most ``most_chars`` characters in all.
 
-    Rows without text or label are left out.
+    Texts are taken whole, in the order of a hash of their ids.  They are chosen by ids and
+    lengths, and only those chosen are fetched.  Rows without id, text or label are left out.
     """
-    rows = (labelled.select(F.col(text_col).alias("t"), F.col(label_col).cast("int").alias("y"))
-            .where("t is not null and y is not null")
-            .orderBy(F.xxhash64("t"), "t", "y").limit(most).toArrow())
-    return fit(rows.column("t").to_pylist(), rows.column("y").to_pylist())
+    sizes = docs.select(F.col(id_col).alias("id"), F.length(text_col).alias("size")).where("size is not null")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("y is not null")
+    first = sizes.join(known, "id").orderBy(F.xxhash64("id"), "id", "size", "y").limit(most).toPandas()
+    chosen = first[first["size"].cumsum() <= most_chars].drop_duplicates("id")
+    ids = docs.sparkSession.createDataFrame(list(zip(chosen["id"].tolist(), chosen["y"].tolist())), known.schema)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).where("t is not null")
+    rows = texts.join(F.broadcast(ids), "id").limit(most).toArrow()
+    order = np.argsort(rows.column("id").to_numpy(), kind="stable")
+    return fit(rows.column("t").take(order).to_pylist(), rows.column("y").take(order).to_pylist())
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
