@@ -20,7 +20,7 @@ MAX_ATTEMPTS = 3
 @entry_point
 def unwrap_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per reading record of every successful response; leaves kept as text."""
-    parsed = parse_envelope(source_table(spark, source_dir, "api_responses")).where(usable())
+    parsed = parse_envelope(source_table(spark, source_dir, "api_responses"), literal_numbers=True).where(usable())
     return record_texts(parsed, ["response_id", "series_id"])
 
 

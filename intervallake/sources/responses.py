@@ -16,12 +16,28 @@ from intervallake.schemas import CORRUPT_FIELD, INTENSITY, READINGS_ENVELOPE, S,
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
+# The inside of a JSON string, or a number that is a value and no key.
+STRING_OR_NUMBER = (r'"((?:[^"\\]|\\.)*+)"'
+                    r"|((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*:)")
 
-def parse_envelope(responses: DataFrame, schema=READINGS_ENVELOPE, name: str = "env") -> DataFrame:
+
+def quoted_numbers(json) -> Column:
+    """JSON text with every number as a string, so that reading it as text keeps its digits.
+
+    The JSON reader turns ``1.50`` into ``1.5`` and ``1e2`` into ``100.0``.  Text that is no JSON
+    stays so.
+    """
+    return F.regexp_replace(json, STRING_OR_NUMBER, '"$1$2"')
+
+
+def parse_envelope(responses: DataFrame, schema=READINGS_ENVELOPE, name: str = "env",
+                   literal_numbers: bool = False) -> DataFrame:
     """Add struct column ``name``: the ``data`` list, whether the body is ``valid`` JSON, and ``has_data``.
 
     ``has_data`` tells whether there is a data key, whatever its value.  The
     body is parsed as the value of a key, so text that follows it makes it invalid.
+    With ``literal_numbers`` a number read as text keeps its digits; where it is read as a
+    number later, that makes no difference.
     """
     text = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
     parsed = F.col("__parsed")
@@ -31,7 +47,8 @@ def parse_envelope(responses: DataFrame, schema=READINGS_ENVELOPE, name: str = "
     data = parsed["body"]["data"]
     has_data = data.isNotNull() | F.try_variant_get(json, "$.body.data", "variant").isNotNull()
     return (responses.withColumn("__parsed", F.from_json(
-                text, struct(("body", schema), (CORRUPT_FIELD, S)), JSON_OPTIONS))
+                quoted_numbers(text) if literal_numbers else text,
+                struct(("body", schema), (CORRUPT_FIELD, S)), JSON_OPTIONS))
             .withColumn(name, F.struct(F.when(valid, data).alias("data"), valid.alias("valid"),
                                        has_data.alias("has_data")))
             .drop("__parsed"))

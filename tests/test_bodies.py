@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from intervallake.plans import loads
+from intervallake.plans import factors, loads
 from intervallake.schemas import API_RESPONSES
 from intervallake.sources.responses import failure_reason, parse_envelope, record_texts, usable
 from intervallake.streaming import ingest
@@ -45,6 +45,28 @@ def test_an_odd_measure_keeps_the_other_records(spark, odd):
     assert rows[1].from_text == GOOD["from"]
 
 
+def test_numbers_keep_their_text(spark):
+    body = """{"data": [{"from": "at 1.50, \\"2.0\\": 3", "to": 7.0,
+                         "intensity": {"actual": 1.50, "forecast": -1e2, "index": "1.0"}}], "n": 0.10}"""
+    parsed = parse_envelope(responses(spark, [body]), literal_numbers=True).where(usable())
+    row = record_texts(parsed, ["response_id"]).first()
+    assert (row.intensity_actual, row.intensity_forecast, row.intensity_index) == ("1.50", "-1e2", "1.0")
+    assert (row.from_text, row.to_text) == ('at 1.50, "2.0": 3', "7.0")
+
+
+@pytest.mark.parametrize("body", ['{"data": [01]}', '{"data": [1.]}', '{1: 2}', '{"data": [1 2]}', '{"data": ["2024-01'])
+def test_quoting_numbers_mends_no_broken_body(spark, body):
+    parsed = parse_envelope(responses(spark, [body]), literal_numbers=True)
+    assert parsed.select(failure_reason()).first()[0] == "corrupt"
+
+
+def test_factors_keep_their_text(spark, tmp_path):
+    body = json.dumps({"data": [{"Gas (Peak)": 1.5, "coal": "9.0"}]}).replace("1.5", "1.50")
+    snapshots = spark.createDataFrame([(1, AT, 200, body)], "snapshot_id long, fetched_at timestamp, status int, body string")
+    row = factors.load_wide_factors(spark, snapshots, str(tmp_path / "factors")).first()
+    assert (row.gas_peak, row.coal) == ("1.50", "9.0")
+
+
 def test_a_replayed_batch_quarantines_once(spark, tmp_path):
     bronze = loads.bronze_over(spark, data_dir("sf0.001"), str(tmp_path))
     batch = responses(spark, ["{}", "cut ["])
