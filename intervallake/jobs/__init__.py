@@ -7,9 +7,13 @@ Layout below the lake root:
   silver/intensity   silver detail, partitioned by year and month
   silver/intensity_daily   per-series daily rollup, partitioned by year and month
   silver/factors     silver factors
+  landing/...        raw answers of the service, with their fetch time
+  requests           what became of each request of an extract
   quarantine/...     landed input that a load did not take, with the reason
 """
 
-from intervallake.jobs.stages import run_extract, run_fetch, run_refine, run_views
+from intervallake.jobs.stages import (
+    run_extract, run_fetch, run_refine, run_service_extract, run_views,
+)
 
-__all__ = ["run_extract", "run_fetch", "run_refine", "run_views"]
+__all__ = ["run_extract", "run_fetch", "run_refine", "run_service_extract", "run_views"]

@@ -10,8 +10,9 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from intervallake.jobs import run_extract, run_fetch, run_refine, run_views
+from intervallake.jobs import run_extract, run_refine, run_service_extract, run_views
 from intervallake.sources.fetch import HttpTransport
 
 
@@ -19,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m intervallake.jobs")
     parser.add_argument("stage", choices=["extract", "refine", "views"])
     parser.add_argument("--lake", required=True, help="lake root folder")
-    parser.add_argument("--service", help="base address to fetch from before an extract")
+    parser.add_argument("--service", help="base address of the service to extract from, instead of landed files")
     parser.add_argument("--series", action="append", type=int, default=[],
                         help="series to fetch although bronze has none of it yet (repeatable)")
     parser.add_argument("--responses", help="landed range responses (Parquet), for extract")
@@ -27,16 +28,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--history", action="append", default=[],
                         help="earlier bronze readings to read with the lake's own (repeatable)")
     args = parser.parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="[%(asctime)s] [%(levelname)s] %(message)s")
+    logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"intervallake-{args.stage}").getOrCreate()
     now = datetime.now(timezone.utc)
     if args.stage == "extract":
-        responses, snapshots = args.responses, args.snapshots
         if args.service:
-            responses, snapshots = run_fetch(spark, args.lake, HttpTransport(args.service), now,
-                                             args.history, args.series)
-            now = datetime.now(timezone.utc)  # what was just fetched lies before it
-        print(run_extract(spark, args.lake, responses, snapshots, now, args.history))
+            outcomes = run_service_extract(spark, args.lake, HttpTransport(args.service), now,
+                                           args.history, args.series)
+            outcomes.groupBy("succeeded").agg(F.count("*").alias("requests"), F.sum("calls").alias("calls"),
+                                              F.sum("records").alias("records"), F.sum("appended").alias("appended")).show()
+            outcomes.where("not succeeded").show(truncate=False)
+        else:
+            print(run_extract(spark, args.lake, args.responses, args.snapshots, now, args.history))
     elif args.stage == "refine":
         print(run_refine(spark, args.lake, now, args.history))
     else:

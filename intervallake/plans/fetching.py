@@ -51,23 +51,31 @@ def land_catalogue(requests: DataFrame, transport: Transport | None, landing: st
                 LANDED_SNAPSHOTS, "fetched_at")
 
 
+def chunk_requests(windows: DataFrame, chunk: timedelta = CHUNK) -> DataFrame:
+    """One request for every chunk of the given load windows."""
+    return request_chunks(windows, chunk).select(
+        F.xxhash64("series_id", "range_start", "range_end").alias("request_id"), "series_id",
+        F.lit(None).cast("bigint").alias("region_id"), "request_path",
+        iso_text("range_start").alias("window_from"), iso_text("range_end").alias("window_to"))
+
+
 def fetch_ranges(windows: DataFrame, transport: Transport, landing: str,
                  chunk: timedelta = CHUNK) -> DataFrame:
     """Fetch every chunk of the given load windows and land the answers."""
-    return land_responses(request_chunks(windows, chunk).select(
-        F.xxhash64("series_id", "range_start", "range_end").alias("request_id"), "series_id",
-        F.lit(None).cast("bigint").alias("region_id"), "request_path",
-        iso_text("range_start").alias("window_from"), iso_text("range_end").alias("window_to")),
-        transport, landing)
+    return land_responses(chunk_requests(windows, chunk), transport, landing)
+
+
+def catalogue_request(spark: SparkSession, path: str = CATALOGUE_PATH) -> DataFrame:
+    """The request for the whole factor catalogue."""
+    return spark.createDataFrame([(0, None, None, path, None, None)],
+                                 "request_id long, series_id long, region_id long, "
+                                 "request_path string, window_from string, window_to string")
 
 
 def fetch_catalogue(spark: SparkSession, transport: Transport, landing: str,
                     path: str = CATALOGUE_PATH) -> DataFrame:
     """Fetch the whole factor catalogue (one request) and land the answer."""
-    request = spark.createDataFrame([(0, None, None, path, None, None)],
-                                    "request_id long, series_id long, region_id long, "
-                                    "request_path string, window_from string, window_to string")
-    return land_catalogue(request, transport, landing)
+    return land_catalogue(catalogue_request(spark, path), transport, landing)
 
 
 def recorded_requests(responses: DataFrame) -> DataFrame:

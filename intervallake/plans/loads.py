@@ -30,6 +30,7 @@ from intervallake.plans.silver import (
 from intervallake.schemas import BRONZE_READINGS, READING_KEY
 from intervallake.sinks import append, materialize, replace_partitions
 from intervallake.sources import BronzeTable, read_if_present, source_table, table_path
+from intervallake.sources.cursors import begin_load, save_cursors, series_cursors
 
 log = logging.getLogger("intervallake")
 
@@ -62,6 +63,7 @@ def insert_if_absent(
     buckets: Sequence[str],
     order: Sequence[str],
     extra_columns: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Append the batch rows whose key is not stored yet; return exactly the rows appended.
 
@@ -71,7 +73,7 @@ def insert_if_absent(
     materialized (written once under the checkpoint root and read back), so
     the returned DataFrame is what was written even after the table has grown,
     and a lost executor recomputes nothing from the source.  An empty result
-    writes nothing.
+    writes nothing.  ``extra_columns`` are stored too; ``carried`` ones are only returned.
     """
     stage = session.stage_dir(spark, "insert")
     batch = materialize(batch, f"{stage}/batch")
@@ -80,18 +82,23 @@ def insert_if_absent(
                        F.count(F.lit(1)).alias("n")).first()
     columns = BRONZE_COLUMNS + list(extra_columns)
     if not bounds or bounds["n"] == 0:
-        return spark.createDataFrame([], T.StructType([bronze.schema[c] for c in columns]))
+        return spark.createDataFrame([], T.StructType(
+            [bronze.schema[c] for c in columns] + [batch.schema[c] for c in carried]))
     lo, hi, nulls = bounds["lo"], bounds["hi"], bool(bounds["nulls"])
     nearby = bronze.read(spark, where=time_range_filter(lo, hi, nulls),
                          appended_where=time_range_filter(lo, hi, nulls, "date_part"))
     new = new_keys_only(batch, nearby, READING_KEY)
     series = batch.select("series_id").distinct()
-    base = bronze.series_cursor(spark).join(series, "series_id", "left_semi").select(
+    base = series_cursors(spark, bronze).join(series, "series_id", "left_semi").select(
         "series_id", "max_seq")
     numbered = number_after(new.drop("seq"), base, "series_id", buckets, order)
     rows = materialize(numbered.withColumn("date_part", F.to_date("from_ts"))
-                       .select(*_bronze_select(numbered, columns)), f"{stage}/rows")
-    appended = append(rows, bronze.appended, ["date_part"], what="bronze rows")
+                       .select(*_bronze_select(numbered, columns), *carried), f"{stage}/rows")
+    if rows.isEmpty():
+        return rows
+    load = begin_load(spark, bronze, lo, hi, nulls)
+    appended = append(rows.drop(*carried), bronze.appended, ["date_part"], what="bronze rows")
+    save_cursors(rows, bronze, load)
     log.info("insert-if-absent: %d batch keys, %d appended", bounds["n"], appended)
     return rows
 

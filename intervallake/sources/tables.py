@@ -67,7 +67,11 @@ class BronzeTable:
     appended: str
     history: Sequence[str] = ()
     schema: T.StructType = field(default_factory=lambda: BRONZE_READINGS)
-    _history_cursor: str | None = field(default=None, repr=False, compare=False)
+
+    @property
+    def cursors(self) -> str:
+        """Folder of the load cursors, beside the appended rows."""
+        return f"{self.appended.rstrip('/')}_cursors"
 
     def read(self, spark: SparkSession, where: Column | None = None,
              appended_where: Column | None = None) -> DataFrame:
@@ -95,50 +99,9 @@ class BronzeTable:
     def read_appended(self, spark: SparkSession) -> DataFrame:
         return scan_or_empty(spark, self.appended, self.schema).select(*self.schema.fieldNames())
 
-    def series_cursor(self, spark: SparkSession) -> DataFrame:
-        """Per series: mark (latest non-NULL from_ts) and max_seq over the whole table.
-
-        History is read-only, so its part is aggregated once per table object
-        and kept as a small written table (one row per series); every later
-        call aggregates only the appended folder and combines the two.
-        Repeated loads against one table (a daily schedule, micro-batches of
-        a stream) then read history once.
-        """
-        from pyspark.sql import functions as F
-
-        from intervallake.session import stage_dir
-        from intervallake.sinks.writers import materialize
-
-        def cursor(df: DataFrame) -> DataFrame:
-            return df.groupBy("series_id").agg(F.max("from_ts").alias("mark"),
-                                               F.max("seq").alias("max_seq"))
-
-        parts = [cursor(self.read_appended(spark))]
-        if self.history:
-            if self._history_cursor is None:
-                history = [read_table(spark, p, self.schema) for p in self.history]
-                union = history[0]
-                for h in history[1:]:
-                    union = union.unionByName(h)
-                path = stage_dir(spark, "history-cursor")
-                materialize(cursor(union), path)
-                self._history_cursor = path
-            parts.append(spark.read.parquet(self._history_cursor))
-        return cursor_union(parts)
-
     def widened(self, extra: T.StructType) -> "BronzeTable":
         """The same table read with extra nullable columns (NULL in files that lack them)."""
         fields = list(self.schema.fields) + [f for f in extra.fields
                                              if f.name not in self.schema.fieldNames()]
         return BronzeTable(self.appended, self.history, T.StructType(fields))
 
-
-def cursor_union(parts: list[DataFrame]) -> DataFrame:
-    """Combine per-series cursors: the larger mark and the larger max_seq."""
-    from pyspark.sql import functions as F
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("series_id").agg(F.max("mark").alias("mark"),
-                                        F.max("max_seq").alias("max_seq"))

@@ -11,6 +11,7 @@ from intervallake.plans import loads, range_loads, silver, views
 from intervallake.plans.factors import clean_columns
 from intervallake.plans.landed import accepted_landed
 from intervallake.sources import source_table, table_path
+from intervallake.sources.cursors import series_cursors
 from intervallake.streaming import ingest
 
 from .compare import normalized
@@ -162,5 +163,5 @@ def test_series_cursor_equals_a_direct_aggregate(spark, src, tmp_path):
                       str(tmp_path / "quarantine"))
     direct = bronze.read(spark).groupBy("series_id").agg(
         F.max("from_ts").alias("mark"), F.max("seq").alias("max_seq"))
-    assert _rows(bronze.series_cursor(spark)) == _rows(direct)
-    assert _rows(bronze.series_cursor(spark)) == _rows(direct)
+    assert _rows(series_cursors(spark, bronze)) == _rows(direct)
+    assert _rows(series_cursors(spark, bronze)) == _rows(direct)
