@@ -54,7 +54,8 @@ REGIONS = struct(("region_id", L), ("code", S), ("name", S), ("country", S))
 # Reading record inside a range response; leaves are text so that dirty
 # numbers reach the lenient cast instead of failing the JSON reader, and the
 # measures are parsed on their own so that an odd one spoils no other record.
-READING_RECORD = struct(("from", S), ("to", S), ("intensity", S))
+# A record may name a region other than that of its request.
+READING_RECORD = struct(("from", S), ("to", S), ("intensity", S), ("region_id", S))
 INTENSITY = struct(("actual", S), ("forecast", S), ("index", S))
 
 # Field that receives text the JSON reader cannot take as declared.

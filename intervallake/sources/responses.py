@@ -92,7 +92,7 @@ def record_texts(parsed: DataFrame, keep: list[str], env: str = "env") -> DataFr
     exploded = parsed.select(*keep, F.posexplode(F.col(f"{env}.data")).alias("position", "r")).withColumn(
         "intensity", F.from_json("r.intensity", INTENSITY))
     return exploded.select(
-        *keep, F.col("position").cast("int").alias("position"),
+        *(F.coalesce(F.col("r.region_id").try_cast("bigint"), c).alias(c) if c == "region_id" else c for c in keep), F.col("position").cast("int").alias("position"),
         F.col("r.from").alias("from_text"), F.col("r.to").alias("to_text"),
         F.col("intensity.actual").alias("intensity_actual"),
         F.col("intensity.forecast").alias("intensity_forecast"),
