@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _leaves(schema: T.StructType, path: tuple[str, ...] = ()):
+def leaf_paths(schema: T.StructType, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+    """The keys that lead to each field that is no struct itself."""
     for field in schema.fields:
         here = path + (field.name,)
         if isinstance(field.dataType, T.StructType):
-            yield from _leaves(field.dataType, here)
+            yield from leaf_paths(field.dataType, here)
         else:
             yield here
 
@@ -26,7 +27,7 @@ def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
     """
     cols: list[Column] = []
     names: list[str] = []
-    for path in _leaves(df.schema):
+    for path in leaf_paths(df.schema):
         col = F.col(f"`{path[0]}`")
         for part in path[1:]:
             col = col.getField(part)
