@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +110,9 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     learn = [(t, y) for i, (t, y) in enumerate(zip(texts, toxic)) if i % 3]
     bad, good = [t for t, y in learn if y], [t for t, y in learn if not y]
     marks = marking_words(bad, good)
-    spread = [w for text in good for w in windows(text)]
-    base = trained(ORDINARY_BYTES, spread[::1 + len(spread) // ORDINARY_WINDOWS])
+    # Every so many windows, without holding all of them.
+    every = 1 + sum(-(-len(text.split()) // WINDOW_WORDS) for text in good) // ORDINARY_WINDOWS
+    base = trained(ORDINARY_BYTES, list(islice((w for text in good for w in windows(text)), 0, None, every)))
     extra = trained(TOXIC_BYTES, [f" {w} ".encode() for text in bad
                                   for w in text.lower().split() if w in marks])
     model = ToxicityModel(bytes(len(extra)) + base, extra + base, np.zeros(6))
@@ -128,13 +130,21 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     sizes = docs.select(F.col(id_col).alias("id"), F.length(text_col).alias("size")).where("size is not null")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("y is not null")
-    first = sizes.join(known, "id").orderBy(F.xxhash64("id"), "id", "size", "y").limit(most).toPandas()
-    chosen = first[first["size"].cumsum() <= most_chars].drop_duplicates("id")
-    ids = docs.sparkSession.createDataFrame(list(zip(chosen["id"].tolist(), chosen["y"].tolist())), known.schema)
+    first = sizes.join(known, "id").orderBy(F.xxhash64("id"), "id", "size", "y").limit(most).collect()
+    chosen = {r.id: r.y for r, chars in zip(first, accumulate(r["size"] for r in first)) if chars <= most_chars}
+    ids = docs.sparkSession.createDataFrame(list(chosen.items()), known.schema)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).where("t is not null")
-    rows = texts.join(F.broadcast(ids), "id").limit(most).toArrow()
-    order = np.argsort(rows.column("id").to_numpy(), kind="stable")
-    return fit(rows.column("t").take(order).to_pylist(), rows.column("y").take(order).to_pylist())
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        model = fit([t for _, _, t in rows], [y for _, y, _ in rows])
+        yield pa.RecordBatch.from_pylist([{
+            "ordinary": model.ordinary, "toxic": model.toxic, "weights": model.weights.tolist()}])
+
+    # The bounded sample goes to one task, and the driver sees the model only.
+    rows = texts.join(F.broadcast(ids), "id").select("id", "y", "t").limit(most).repartition(1)
+    found = rows.mapInArrow(train, "ordinary binary, toxic binary, weights array<double>").first()
+    return ToxicityModel(bytes(found.ordinary), bytes(found.toxic), np.array(found.weights)) if found else fit([], [])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
