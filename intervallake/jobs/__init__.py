@@ -8,12 +8,15 @@ Layout below the lake root:
   silver/intensity_daily   per-series daily rollup, partitioned by year and month
   silver/factors     silver factors
   landing/...        raw answers of the service, with their fetch time
+  bronze/intensity_compacted/...   the same readings after a compaction
+  backfills          what became of each gap that was requested again
   requests           what became of each request of an extract
   quarantine/...     landed input that a load did not take, with the reason
 """
 
 from intervallake.jobs.stages import (
-    run_extract, run_fetch, run_refine, run_service_extract, run_views,
+    run_backfill, run_compact, run_extract, run_fetch, run_refine, run_service_extract, run_views,
 )
 
-__all__ = ["run_extract", "run_fetch", "run_refine", "run_service_extract", "run_views"]
+__all__ = ["run_backfill", "run_compact", "run_extract", "run_fetch", "run_refine", "run_service_extract",
+           "run_views"]

@@ -88,6 +88,8 @@ LANDED_DETAIL = struct(
     ("intensity_value", D), ("intensity_level", S), ("processed_ts", TS),
 )
 
+REGION_ZONES = struct(("region_id", L), ("time_zone", S))
+
 TABLES = {
     "stored_readings": BRONZE_READINGS,
     "interval_readings": LANDED_READINGS,
@@ -95,6 +97,7 @@ TABLES = {
     "factor_snapshots": FACTOR_SNAPSHOTS,
     "fuel_factors": FUEL_FACTORS,
     "regions": REGIONS,
+    "region_zones": REGION_ZONES,
 }
 
 READING_KEY = ["series_id", "from_ts", "to_ts"]
