@@ -6,6 +6,9 @@ last, which keeps common passages out of the index.
 
 * Lists are ordered by set size and carry the shingle's position.  From each entry the
   join skips to those whose size and position still allow the similarity.
+* Of most pairs, parity maps tell the dissimilar ones apart: a bit per shingle, set if an odd
+  number of shingles fall on it.  Two sets differ in at least as many shingles as their maps do
+  in bits.  So sets that merely quote one another tie no groups together.
 * What the lists tie together is compared exactly.  There, a set's overlaps with all others
   come from those of the set before it, by the few shingles in which the two differ.
 
@@ -69,22 +72,43 @@ def set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)), 0)
 
 
+def parity_maps(hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """One bit map per set, of the next power of two bits from its size on, 64 at least."""
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = np.repeat(ends - bits, sizes) + (hashes & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(bits.sum())).astype(np.uint8) & 1
+    packed = np.packbits(odd, bitorder="little").tobytes()
+    return [packed[end - n:end] for end, n in zip((ends // 8).tolist(), (bits // 8).tolist())]
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two parity maps differ, the longer one folded to the length of the other."""
+    if len(a) < len(b):
+        a, b = b, a
+    folded = int.from_bytes(b, "little")
+    for start in range(0, len(a), len(b)):
+        folded ^= int.from_bytes(a[start:start + len(b)], "little")
+    return folded.bit_count()
+
+
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id, number of shingles and set key of every document."""
+    """Id, number of shingles, set key and parity map of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(sizes, set_keys(hashes, sizes)) for hashes, sizes in map(
+            parts = [(sizes, set_keys(hashes, sizes), parity_maps(hashes, sizes)) for hashes, sizes in map(
                 shingle_sets, batched(x.as_py() for x in batch.column(1)))]
-            sizes, keys = (np.concatenate(x) for x in zip(*parts)) if parts else ([], [])
+            sizes, keys, maps = (np.concatenate([np.asarray(p[i], dtype) for p in parts] or [[]])
+                                 for i, dtype in enumerate((np.int64, np.uint64, object)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array(np.asarray(keys, np.uint64).view(np.int64))],
-                names=["id", "n_shingles", "set_key"])
+                 pa.array(np.asarray(keys, np.uint64).view(np.int64)), pa.array(maps, pa.binary())],
+                names=["id", "n_shingles", "set_key", "parity"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        sign, f"id {kind}, n_shingles bigint, set_key bigint")
+        sign, f"id {kind}, n_shingles bigint, set_key bigint, parity binary")
 
 
 def short_form(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -151,8 +175,12 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def list_candidates(shingle: np.ndarray, key: np.ndarray, size: np.ndarray, place: np.ndarray,
-                    percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between sets that share an indexed shingle and may be similar enough."""
+                    percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between sets that share an indexed shingle and may be similar enough.
+
+    The third array tells which ones are pairs to look at on their own.  The others, from long
+    lists, stand for all pairs that they connect.
+    """
     order = np.lexsort((key, size, shingle))
     shingle, key, size, place = (x[order].astype(np.int64) if x.dtype == np.uint32 else x[order]
                                  for x in (shingle, key, size, place))
@@ -161,7 +189,7 @@ def list_candidates(shingle: np.ndarray, key: np.ndarray, size: np.ndarray, plac
     _, first, length = np.unique(shingle, return_index=True, return_counts=True)
     last = np.repeat(first + length, length)
     long = np.repeat(length > FREQUENT, length)
-    one, other = [], []
+    one, other, chain = [], [], []
     at = np.arange(len(key))
     for step in range(1, FREQUENT + 1):
         # Sizes ascend, so an entry whose next partner is too large skips the rest of its list.
@@ -175,9 +203,14 @@ def list_candidates(shingle: np.ndarray, key: np.ndarray, size: np.ndarray, plac
         near = long[at] | (most * (100 + percent) >= percent * (size[at] + size[to]))
         one.append(key[at[near]])
         other.append(key[to[near]])
+        chain.append(long[at[near]])
         at = at[~long[at]]
     empty = np.empty(0, np.uint64)
-    return forest(np.concatenate([empty, *one]), np.concatenate([empty, *other]))
+    a, b = np.concatenate([empty, *one]), np.concatenate([empty, *other])
+    chained = np.concatenate([np.empty(0, bool), *chain])
+    pairs = np.unique(np.stack([np.minimum(a, b)[~chained], np.maximum(a, b)[~chained]]), axis=1)
+    a, b = forest(a[chained], b[chained])
+    return np.r_[pairs[0], a], np.r_[pairs[1], b], np.arange(len(pairs[0]) + len(a)) < len(pairs[0])
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -239,15 +272,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                     names=["shard", "shingle", "set_key", "size", "place"])
 
     def join(table: pa.Table) -> pa.Table:
-        a, b = list_candidates(unpacked(table, "shingle", np.uint64), unpacked(table, "set_key", np.uint64),
-                               unpacked(table, "size", np.uint32), unpacked(table, "place", np.uint32),
-                               percent)
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+        a, b, pair = list_candidates(unpacked(table, "shingle", np.uint64), unpacked(table, "set_key", np.uint64),
+                                     unpacked(table, "size", np.uint32), unpacked(table, "place", np.uint32),
+                                     percent)
+        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64), "pair": pair})
 
     candidates = (docs.select(text_col)
                   .mapInArrow(index, "shard int, shingle binary, set_key binary, size binary, place binary")
-                  .groupBy("shard").applyInArrow(join, "a bigint, b bigint"))
-    groups = components(candidates)
+                  .groupBy("shard").applyInArrow(join, "a bigint, b bigint, pair boolean"))
+    groups = components(_plausible(_written(candidates, "candidates"), signed, percent))
     distinct = signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     links = _compared(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
@@ -262,6 +295,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def _plausible(candidates: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The candidate links (a, b) without those pairs whose parity maps differ too much."""
+    maps = signed.where("n_shingles > 0").groupBy("set_key").agg(
+        F.first(F.struct("n_shingles", "parity")).alias("m"))
+    pairs = candidates.where("pair").select("a", "b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(maps.select(F.col("set_key").alias(end), F.col("m.n_shingles").alias(f"n_{end}"),
+                                       F.col("m.parity").alias(f"parity_{end}")), end)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            differ = np.array([differing_bits(a, b) for a, b in zip(
+                batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist())], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(differ * (100 + percent) <= total * (100 - percent)))
+
+    return candidates.where("not pair").select("a", "b").union(pairs.mapInArrow(keep, "a bigint, b bigint"))
+
+
 def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Exact links inside the groups of ``members`` (set_key, id, n_shingles, component), few per set."""
     members = _written(members, "members")

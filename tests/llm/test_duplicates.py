@@ -58,6 +58,34 @@ def test_near_duplicates_are_exact(docs, monkeypatch, at_once):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def compared_sets(spark, monkeypatch, texts):
+    """How many sets of shingles are compared exactly."""
+    seen, compared = [], near_duplicates._compared
+
+    def counted(docs, members, percent):
+        seen.append(members.count())
+        return compared(docs, members, percent)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.near_duplicates(docs).select("component_id").distinct().count()
+    assert groups == len(texts)
+    return seen[0]
+
+
+def test_quoting_ties_no_groups_together(spark, monkeypatch):
+    texts = [" ".join([f"q{i // 2}.{k}" for k in range(20)] + [f"w{i}.{k}" for k in range(20)]) for i in range(200)]
+    assert compared_sets(spark, monkeypatch, texts) == 0
+
+
+def test_parity_maps_never_exceed_the_difference():
+    random = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = (np.unique(random.integers(0, 400, n).astype(np.uint64)) for n in random.integers(1, 300, 2))
+        one, other = near_duplicates.parity_maps(np.r_[a, b], np.array([len(a), len(b)]))
+        assert near_duplicates.differing_bits(one, other) <= len(np.setxor1d(a, b))
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
     rows = [(None, a), (7, b), (7, b), (7, b), (3, c), (2, c + " more"), (None, c), (7, d), (None, None), (8, "")]
