@@ -34,6 +34,9 @@ WORDS = 5
 #: A shingle in more documents than this is ordered last, as far as the most frequent
 #: ``MOST_FREQUENT`` go (their hashes are broadcast; the order changes no result).
 FREQUENT, MOST_FREQUENT = 8, 1 << 20
+#: Lists of more sets than this are chained instead of paired.  It exceeds ``FREQUENT``, as a large
+#: corpus has more frequent shingles than ``MOST_FREQUENT``, and chains tie together what differs.
+LONG_LIST = 64
 #: Shingles of all sets that are compared in one task.  Larger groups are cut into classes of
 #: similar set size, and those into blocks, and each block meets only blocks of sizes near its own.
 SHINGLES_AT_ONCE = 1_000_000
@@ -188,10 +191,10 @@ def list_candidates(shingle: np.ndarray, key: np.ndarray, size: np.ndarray, plac
     shingle, key, size, place = (x[new] for x in (shingle, key, size, place))
     _, first, length = np.unique(shingle, return_index=True, return_counts=True)
     last = np.repeat(first + length, length)
-    long = np.repeat(length > FREQUENT, length)
+    long = np.repeat(length > LONG_LIST, length)
     one, other, chain = [], [], []
     at = np.arange(len(key))
-    for step in range(1, FREQUENT + 1):
+    for step in range(1, LONG_LIST):
         # Sizes ascend, so an entry whose next partner is too large skips the rest of its list.
         at = at[at + step < last[at]]
         at = at[size[at] * 100 >= percent * size[at + step]]

@@ -78,6 +78,12 @@ def test_quoting_ties_no_groups_together(spark, monkeypatch):
     assert compared_sets(spark, monkeypatch, texts) == 0
 
 
+def test_one_passage_in_many_texts_ties_none_together(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MOST_FREQUENT", 0)
+    texts = [" ".join([f"q{k}" for k in range(20)] + [f"w{i}.{k}" for k in range(20)]) for i in range(40)]
+    assert compared_sets(spark, monkeypatch, texts) == 0
+
+
 def test_parity_maps_never_exceed_the_difference():
     random = np.random.default_rng(4)
     for _ in range(200):
