@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
 from intervallake.plans.fetching import fetch_catalogue
-from intervallake.sources.fetch import FileTransport, fetch_with_retry
+from intervallake.sources.fetch import FileTransport, _retrying, fetch_with_retry
 
 
 class FlakyTransport:
@@ -56,6 +57,16 @@ def test_exhausted_request_can_fail_the_job(spark):
         df.collect()
 
 
+def test_answers_leave_a_task_in_parts():
+    requests = pd.DataFrame([(i, 1, 7, f"/{i}", "a", "b") for i in range(1000)], columns=[
+        "request_id", "series_id", "region_id", "request_path", "window_from", "window_to"])
+    send = FlakyTransport(0)
+    parts = _retrying(send, 1, 0, False, 4)(iter([requests]))
+    first = next(parts)
+    assert len(send.calls) == len(first) < 1000
+    assert [*first.request_id, *(i for part in parts for i in part.request_id)] == list(range(1000))
+
+
 def test_file_transport(spark, tmp_path):
     body = json.dumps({"data": [{"from": "2024-01-01T00:00Z"}]})
     (tmp_path / "series__1__intensity__a__b.json").write_text(body)
