@@ -6,9 +6,10 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from intervallake.plans.fetching import fetch_catalogue
-from intervallake.sources.fetch import FileTransport, _retrying, fetch_with_retry
+from intervallake.plans.fetching import BATCH_SIZE, fetch_catalogue, land_responses
+from intervallake.sources.fetch import HELD, FileTransport, _retrying, fetch_with_retry
 
 
 class FlakyTransport:
@@ -96,3 +97,20 @@ def test_truncated_success_is_retried_and_landing_sends_each_attempt_once(spark,
     landed = fetch_catalogue(spark, CutShort(log), str(tmp_path / "landing"))
     assert sorted((r.attempt, r.status) for r in landed.collect()) == [(1, 200), (2, 200)]
     assert len(log.read_text().splitlines()) == 2
+
+
+def test_landing_takes_in_few_requests_at_a_time(spark, tmp_path):
+    """Each request carries its answers, so their number in memory must not follow the partition's size."""
+    def with_batch_size(batches):
+        for pdf in batches:
+            yield pdf.assign(series_id=len(pdf))
+
+    answers = F.array(F.struct(F.lit(200).alias("status"), F.lit('{"data": []}').alias("body")))
+    none = F.lit(None).cast("string")
+    requests = spark.range(500, numPartitions=1).select(
+        F.col("id").alias("request_id"), F.lit(0).cast("long").alias("series_id"), F.lit(0).cast("long").alias("region_id"),
+        F.lit("/series/0").alias("request_path"), none.alias("window_from"), none.alias("window_to"), answers.alias("recorded"))
+    before = spark.conf.get(BATCH_SIZE)
+    landed = land_responses(requests.mapInPandas(with_batch_size, requests.schema), None, str(tmp_path / "landed"), 0)
+    assert landed.count() == 500 and landed.agg(F.max("series_id")).first()[0] <= HELD
+    assert spark.conf.get(BATCH_SIZE) == before
