@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from intervallake import session
 from intervallake.functions import strict_timestamp
-from intervallake.operators import keep_first
 from intervallake.plans.common import entry_point
 from intervallake.plans.landed import TYPED_COLUMNS, type_landed, typed_with_checks
 from intervallake.plans.loads import bronze_over, insert_if_absent
-from intervallake.schemas import READING_KEY
 from intervallake.sinks import materialize
 from intervallake.sources import BronzeTable, source_table
 
@@ -28,9 +26,8 @@ def load_fetch(spark: SparkSession, landed: DataFrame, bronze: BronzeTable) -> D
 
 
 def _insert(spark: SparkSession, typed: DataFrame, bronze: BronzeTable) -> DataFrame:
-    first = keep_first(typed, READING_KEY, ["begun", "batch_id", "seq"]).withColumnRenamed("seq", "position")
-    return insert_if_absent(spark, first, bronze, ["begun", "batch_id"], ["position", "from_ts", "to_ts"],
-                            carried=["batch_id"])
+    return insert_if_absent(spark, typed.withColumnRenamed("seq", "position"), bronze, ["begun", "batch_id"],
+                            ["position", "from_ts", "to_ts"], carried=["batch_id"])
 
 
 def load_fetches(spark: SparkSession, landed: DataFrame, bronze: BronzeTable) -> DataFrame:
