@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings
@@ -49,3 +50,10 @@ def test_gaps_match_a_plain_walk(spark, starts_by_series):
     got = {(r.series_id, r.gap_start, r.gap_end, r.missing_count)
            for r in grid_gaps(df).collect()}
     assert got == brute_force(starts_by_series)
+
+
+def test_starts_are_shuffled_once(spark):
+    """By ranges of series and day; only what is summed up per series or day moves again."""
+    starts = spark.createDataFrame([(1, BASE), (1, BASE + 3 * STEP)], "series_id long, from_ts timestamp")
+    plan = grid_gaps(starts)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert all(keys.count("#") == 1 for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan))
