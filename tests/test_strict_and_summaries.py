@@ -86,6 +86,21 @@ def test_undeclared_fields_become_columns(spark, tmp_path):
     assert rows.where("list is not null").first()["list"].replace(" ", "") == '[1,{"a":2}]'
 
 
+def test_records_are_parsed_twice_at_most(spark, tmp_path):
+    """Once to find the fields, once to write them: the report needs no third time."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame([('{"a": 1, "b`c": 2}',)] * 5, "record string").withColumn("requested_at", F.timestamp_seconds(F.lit(7)))
+    report = fields.land_all_fields(df.mapInPandas(counted, df.schema), str(tmp_path / "all"))
+    assert sorted((r.column_name, r.present, r.filled) for r in report.collect()) == [("a", 5, 5), ("b`c", 5, 5)]
+    assert parsed.value == 10
+
+
 def test_colliding_fields_fail(spark, tmp_path):
     df = spark.createDataFrame([('{"a": {"b": 1}, "a_b": 2}',)], "record string").withColumn("requested_at", F.lit(None).cast("timestamp"))
     with pytest.raises(ValueError, match="a_b"):
